@@ -75,12 +75,20 @@ def parse_message(value: Column) -> Column:
         & parsed.isNotNull()
         & parsed["_corrupt"].isNull()
     )
+    # A complete JSON value that is not an object; the parser alone would
+    # also accept a valid value followed by stray text.
+    whole_value = (
+        (trimmed.startswith("[") & trimmed.endswith("]"))
+        | (trimmed.startswith('"') & trimmed.endswith('"') & (F.length(trimmed) > 1))
+        | trimmed.isin("null", "true", "false")
+        | trimmed.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+    )
     status = (
         F.when(text.isNull(), F.lit("null"))
         .when(F.octet_length(text) == 0, F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("malformed"))
         .when(is_object, F.lit("ok"))
-        .when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
+        .when(whole_value & F.try_parse_json(text).isNotNull(), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
     fields = F.when(status == "ok", parsed.dropFields("_corrupt"))
