@@ -26,7 +26,8 @@ def test_message_classification(spark):
     got = [(r.p.status, r.p.fields and (r.p.fields.first_name, r.p.fields.postcode)) for r in df.collect()]
     assert got == [("null", None), ("empty", None), ("ok", (None, None)), ("not_object", None),
                    ("not_object", None), ("not_object", None), ("not_object", None), ("malformed", None),
-                   ("malformed", None), ("ok", ("Éva", "1234")), ("malformed", None)]
+                   ("malformed", None), ("ok", ("Éva", "1234")), ("malformed", None),
+                   ("malformed", None), ("not_object", None)]
 
 
 def test_iso_parsing(spark):
