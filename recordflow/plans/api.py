@@ -12,7 +12,7 @@ from recordflow.operators.unique import first_wins, held_by_target
 from recordflow.plans.topic import landing_postcode
 from recordflow.session import read_table, scratch_path
 from recordflow.sinks.parquet import read_batches, read_or_empty, write_partition
-from recordflow.sources.api import complete_profiles, distinct_fetches, is_success, with_records
+from recordflow.sources.api import complete_profiles, distinct_fetches, fetch_records, is_success
 from recordflow.specs import LANDING, PROFILE_FIELDS
 from recordflow.streaming.runner import run_available
 
@@ -32,22 +32,19 @@ def fetch_profile_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 def unwrap_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """The first profile of each successful envelope as JSON text, and how many more it held."""
-    r = with_records(distinct_fetches(_api(spark, root))).where(F.col("_env").isNotNull())
-    return r.select("fetch_id", F.to_json(F.col("_env.first")).alias("record"), F.col("_env.extra").alias("extra"))
+    r = fetch_records(_api(spark, root), record_json=True).where(F.col("has_record"))
+    return r.select("fetch_id", "record", "extra")
 
 
 def complete_records(spark: SparkSession, root: str) -> DataFrame:
     """Fetches whose first profile has all fifteen flattened paths (a JSON null leaf passes)."""
-    r = with_records(distinct_fetches(_api(spark, root)))
-    return r.where(F.col("complete")).select("fetch_id")
+    return fetch_records(_api(spark, root)).where(F.col("complete")).select("fetch_id")
 
 
 def flatten_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Each first profile mapped to the eleven flat columns with a one-line address."""
-    from recordflow.functions.profile import flatten_record
-
-    r = with_records(distinct_fetches(_api(spark, root))).where(F.col("_env").isNotNull())
-    return r.select("fetch_id", *flatten_record(F.col("_env.first")))
+    r = fetch_records(_api(spark, root)).where(F.col("has_record"))
+    return r.select("fetch_id", *PROFILE_FIELDS)
 
 
 def publish_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -58,12 +55,12 @@ def publish_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def api_daily_quality(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts of fetches by outcome, from transport failure to a complete profile."""
-    r = with_records(distinct_fetches(_api(spark, root)))
+    r = fetch_records(_api(spark, root))
     status = F.col("status")
     outcome = (
         F.when(status.isNull(), "transport_errors")
         .when(~is_success(status), "http_errors")
-        .when(F.col("_env").isNull(), "bad_body")
+        .when(~F.col("has_record"), "bad_body")
         .when(~F.col("complete"), "incomplete")
         .otherwise("complete")
     )

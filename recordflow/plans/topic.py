@@ -18,7 +18,7 @@ from recordflow.operators.ordering import dense_ordinals
 from recordflow.operators.unique import first_wins
 from recordflow.operators.upsert import latest_per_key
 from recordflow.session import read_table
-from recordflow.sources.topic import MESSAGE_ORDER, classify_messages, distinct_messages, parsed_messages
+from recordflow.sources.topic import MESSAGE_ORDER, classified_messages, distinct_messages, parsed_messages
 from recordflow.specs import PROFILE_FIELDS
 
 PROFILE_KEY = ["first_name", "last_name", "email"]
@@ -39,7 +39,7 @@ def parse_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def message_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Messages whose value is not a JSON object, with the payload and a reason."""
-    msgs = classify_messages(distinct_messages(_topic(spark, root).select("topic", "partition", "offset", "value")))
+    msgs = classified_messages(_topic(spark, root), keep_value=True)
     return msgs.where(F.col("status") != "ok").select(
         "partition", "offset", F.col("status").alias("reason"), message_text(F.col("value")).alias("payload"))
 

@@ -30,16 +30,35 @@ def is_success(status: Column) -> Column:
     return status.between(200, 299)
 
 
-def with_records(fetches: DataFrame) -> DataFrame:
-    """Add ``_env`` (first profile and extra count) and ``complete`` to successful fetches."""
+def fetch_records(api: DataFrame, record_json: bool = False, keep_body: bool = False) -> DataFrame:
+    """One row per fetch with its first profile already extracted.
+
+    Adds ``has_record`` (successful fetch whose body holds a non-empty
+    ``results`` array), ``extra`` (further results), ``complete`` (all
+    fifteen paths present) and the eleven flat profile columns; with
+    ``record_json`` also ``record``, the first profile as JSON text.
+
+    The body is parsed in one projection, where Spark evaluates the parse
+    once per row, and only then de-duplicated: filters on the parsed
+    columns sit above the aggregate and cannot be pushed down into a
+    filter that would parse the body again for every path.
+    """
     env = F.when(is_success(F.col("status")), envelope(F.col("body")))
-    return fetches.withColumn("_env", env).withColumn("complete", is_complete(F.col("_env.first")))
+    first = env["first"]
+    fields = [env.isNotNull().alias("has_record"), env["extra"].alias("extra"),
+              F.coalesce(is_complete(first), F.lit(False)).alias("complete"), *flatten_record(first)]
+    if record_json:
+        fields.append(F.to_json(first).alias("record"))
+    base = ["fetch_id", "run_id", "run_started_at", "fetched_at", "status"] + (["body"] if keep_body else [])
+    parsed = api.select(*base, F.struct(*fields).alias("_rec"))
+    return distinct_fetches(parsed).select(*base, "_rec.*")
 
 
 def complete_profiles(api: DataFrame) -> DataFrame:
     """One flat profile per fetch with a complete first record, with ``fetch_id``."""
-    recs = with_records(distinct_fetches(api)).where(F.col("complete"))
-    return recs.select("fetch_id", *flatten_record(F.col("_env.first")))
+    from recordflow.specs import PROFILE_FIELDS
+
+    return fetch_records(api).where(F.col("complete")).select("fetch_id", *PROFILE_FIELDS)
 
 
 def _urllib_fetch(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:

@@ -31,21 +31,36 @@ def distinct_messages(topic: DataFrame) -> DataFrame:
     return topic.dropDuplicates(list(MESSAGE_ID))
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Add ``status`` and the eleven profile fields parsed from ``value``."""
-    parsed = parse_message(F.col("value"))
-    return messages.withColumn("_parsed", parsed).select(
-        *[c for c in messages.columns],
-        F.col("_parsed.status").alias("status"),
-        *[F.col(f"_parsed.fields.{f}").alias(f) for f in PROFILE_FIELDS],
-    )
+def classify_messages(messages: DataFrame, keep_value: bool = True) -> DataFrame:
+    """Add ``status`` and the eleven profile fields parsed from ``value``.
+
+    The value is parsed in a single projection (one parse per row) into a
+    struct that is then expanded.
+    """
+    other = [c for c in messages.columns if c != "value" or keep_value]
+    parsed = messages.select(*other, parse_message(F.col("value")).alias("_parsed"))
+    return parsed.select(*other, F.col("_parsed.status").alias("status"),
+                         *[F.col(f"_parsed.fields.{f}").alias(f) for f in PROFILE_FIELDS])
+
+
+def classified_messages(topic: DataFrame, keep_value: bool = False) -> DataFrame:
+    """One row per message with ``status`` and the parsed fields.
+
+    Values are parsed before the de-duplicating aggregate: filters on the
+    status then stay above the aggregate instead of being pushed into a
+    filter that would parse every value a second time.
+    """
+    cols = ["topic", "partition", "offset", "timestamp"]
+    parsed = topic.select(*cols, *(["value"] if keep_value else []),
+                          parse_message(F.col("value")).alias("_parsed"))
+    once = distinct_messages(parsed)
+    return once.select(*cols, *(["value"] if keep_value else []), F.col("_parsed.status").alias("status"),
+                       *[F.col(f"_parsed.fields.{f}").alias(f) for f in PROFILE_FIELDS])
 
 
 def parsed_messages(topic: DataFrame, keep_value: bool = False) -> DataFrame:
     """Distinct messages whose value is a JSON object, with their fields as columns."""
-    msgs = distinct_messages(topic.select("topic", "partition", "offset", "timestamp", "value"))
-    out = classify_messages(msgs).where(F.col("status") == "ok").drop("status")
-    return out if keep_value else out.drop("value")
+    return classified_messages(topic, keep_value).where(F.col("status") == "ok").drop("status")
 
 
 def _stream_path(path: str) -> str:
