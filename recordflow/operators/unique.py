@@ -71,7 +71,9 @@ def first_wins(rows: DataFrame, keys: list[str], order: list[str], kept: str = "
     Keys are compared as given (normalise them beforehand for loose matching).
     """
     with_order = rows.withColumn(ORDER, _order_struct(order))
-    slim = with_order.select(ORDER, *keys)
+    # Order and keys are all the rounds need; store them once so the input
+    # (often a parse of raw text) is computed once for all branches.
+    slim = cut_lineage(with_order.select(ORDER, *keys))
 
     # Round 0: rows without any shared key value.
     shared = []
@@ -86,7 +88,6 @@ def first_wins(rows: DataFrame, keys: list[str], order: list[str], kept: str = "
     flagged = cut_lineage(flagged.withColumn("_conflict", conflict))
     accepted_parts = [flagged.where(~F.col("_conflict")).select(ORDER)]
     remaining = flagged.where(F.col("_conflict")).select(ORDER, *keys)
-    remaining = cut_lineage(remaining)
 
     while not remaining.isEmpty():
         cand = remaining
@@ -96,7 +97,8 @@ def first_wins(rows: DataFrame, keys: list[str], order: list[str], kept: str = "
             cand = cand.join(mins, ORDER, "left")
         ok = reduce(lambda a, b: a & b,
                     [F.col(k).isNull() | F.col(f"_min_{k}").isNotNull() for k in keys])
-        accepted = cut_lineage(cand.where(ok).select(ORDER, *keys))
+        # Derived from the round's stored input, so its lineage stays one round deep.
+        accepted = cand.where(ok).select(ORDER, *keys)
         accepted_parts.append(accepted.select(ORDER))
         nxt = remaining.join(accepted.select(ORDER), ORDER, "left_anti")
         for k in keys:

@@ -50,7 +50,10 @@ def fetch_records(api: DataFrame, record_json: bool = False, keep_body: bool = F
     if record_json:
         fields.append(F.to_json(first).alias("record"))
     base = ["fetch_id", "run_id", "run_started_at", "fetched_at", "status"] + (["body"] if keep_body else [])
-    parsed = api.select(*base, F.struct(*fields).alias("_rec"))
+    # Shuffle on the fetch id first; parsing then runs in parallel after the
+    # exchange and the de-duplication below needs no second one.
+    parsed = api.select(*base, *([] if keep_body else ["body"])).repartition("fetch_id").select(
+        *base, F.struct(*fields).alias("_rec"))
     return distinct_fetches(parsed).select(*base, "_rec.*")
 
 

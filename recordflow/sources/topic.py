@@ -46,13 +46,17 @@ def classify_messages(messages: DataFrame, keep_value: bool = True) -> DataFrame
 def classified_messages(topic: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per message with ``status`` and the parsed fields.
 
-    Values are parsed before the de-duplicating aggregate: filters on the
-    status then stay above the aggregate instead of being pushed into a
-    filter that would parse every value a second time.
+    Rows are hash-partitioned on the message id (the shuffle that
+    de-duplication needs anyway), values are parsed after that shuffle in
+    parallel, and copies are then dropped inside each partition without a
+    second exchange.  Parsing below the de-duplicating aggregate keeps
+    filters on the status above it, instead of letting them be pushed into
+    a filter that would parse every value a second time.
     """
     cols = ["topic", "partition", "offset", "timestamp"]
-    parsed = topic.select(*cols, *(["value"] if keep_value else []),
-                          parse_message(F.col("value")).alias("_parsed"))
+    spread = topic.select(*cols, "value").repartition(*MESSAGE_ID)
+    parsed = spread.select(*cols, *(["value"] if keep_value else []),
+                           parse_message(F.col("value")).alias("_parsed"))
     once = distinct_messages(parsed)
     return once.select(*cols, *(["value"] if keep_value else []), F.col("_parsed.status").alias("status"),
                        *[F.col(f"_parsed.fields.{f}").alias(f) for f in PROFILE_FIELDS])
