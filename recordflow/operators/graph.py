@@ -26,14 +26,14 @@ def connected_components(nodes: DataFrame, node: str, keys: list[str], label: st
     sharing an equal non-null value in any of ``keys`` are linked; a record
     with no links is its own component.
     """
+    base = cut_lineage(nodes.select(node, *keys))
     edges = reduce(
         DataFrame.unionByName,
-        [nodes.where(F.col(k).isNotNull())
+        [base.where(F.col(k).isNotNull())
          .select(F.col(node).alias("_n"), F.concat(F.lit(f"{i}:"), F.col(k)).alias("_v"))
          for i, k in enumerate(keys)],
     )
-    edges = cut_lineage(edges)
-    labels = cut_lineage(nodes.select(F.col(node).alias("_n"), F.col(node).alias("_l")))
+    labels = base.select(F.col(node).alias("_n"), F.col(node).alias("_l"))
     while True:
         value_min = edges.join(labels, "_n").groupBy("_v").agg(F.min("_l").alias("_vl"))
         proposed = edges.join(value_min, "_v").groupBy("_n").agg(F.min("_vl").alias("_pl"))

@@ -103,11 +103,12 @@ def latest_profile_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 def busiest_profiles(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The profile keys with the most messages, to watch for skew."""
-    p = _parsed(spark, root).select(*PROFILE_KEY).cache()
-    total = p.agg(F.count(F.lit(1)).alias("_total"))
-    counts = (p.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
-                      & F.col("email").isNotNull())
-              .groupBy(*PROFILE_KEY).agg(F.count(F.lit(1)).alias("messages")))
+    p = _parsed(spark, root).select(*PROFILE_KEY)
+    # One map-side combined count per key; null-key groups count toward the total only.
+    grouped = p.groupBy(*PROFILE_KEY).agg(F.count(F.lit(1)).alias("messages"))
+    total = grouped.agg(F.sum("messages").alias("_total"))
+    counts = grouped.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
+                           & F.col("email").isNotNull())
     order = [F.col("messages").desc(), F.col("first_name"), F.col("last_name"), F.col("email")]
     topk = counts.orderBy(*order).limit(top)
     ranked = topk.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -171,19 +172,33 @@ def assign_surrogate_ids(spark: SparkSession, root: str) -> DataFrame:
     return dense_ordinals(p, list(MESSAGE_ORDER), "id", start=int(top) + 1).select("partition", "offset", "id")
 
 
+def message_node_ids(spark: SparkSession, root: str, parsed: DataFrame, name: str = "_node") -> DataFrame:
+    """Add a unique long per message: partition and offset packed into one number.
+
+    Packing needs offsets below 2^40 and partitions below 2^23, read from
+    the raw columns; otherwise dense ordinals in message order are used.
+    """
+    b = _topic(spark, root).agg(F.min("partition").alias("p0"), F.max("partition").alias("p1"),
+                                F.min("offset").alias("o0"), F.max("offset").alias("o1")).first()
+    fits = b["p0"] is None or (b["p0"] >= 0 and b["p1"] < (1 << 23) and b["o0"] >= 0 and b["o1"] < (1 << 40))
+    if fits:
+        return parsed.withColumn(name, F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset"))
+    return dense_ordinals(parsed, list(MESSAGE_ORDER), name, start=0)
+
+
 def linked_profile_groups(spark: SparkSession, root: str) -> DataFrame:
     """Messages grouped into people by shared (normalised) email or username, transitively."""
     p = _parsed(spark, root).select(
         "partition", "offset", "timestamp",
         normalize_key(F.col("email")).alias("_email"), normalize_key(F.col("username")).alias("_user"))
-    nodes = dense_ordinals(p, list(MESSAGE_ORDER), "_node", start=0)
+    nodes = message_node_ids(spark, root, p)
     comp = connected_components(nodes, "_node", ["_email", "_user"], "_group")
-    comp = comp.select("partition", "offset", "_node", "_group").cache()
-    heads = comp.where(F.col("_node") == F.col("_group")).select(
-        "_group", F.col("partition").alias("group_partition"), F.col("offset").alias("group_offset"))
-    sizes = comp.groupBy("_group").agg(F.count(F.lit(1)).alias("group_size"))
-    return comp.join(heads, "_group").join(sizes, "_group").select(
-        "partition", "offset", "group_partition", "group_offset", "group_size")
+    comp = comp.select("partition", "offset", "timestamp", "_group")
+    first = F.min(F.struct(*[F.col(c) for c in MESSAGE_ORDER]))
+    heads = comp.groupBy("_group").agg(first.alias("_first"), F.count(F.lit(1)).alias("group_size"))
+    return comp.join(heads, "_group").select(
+        "partition", "offset", F.col("_first.partition").alias("group_partition"),
+        F.col("_first.offset").alias("group_offset"), "group_size")
 
 
 def profile_change_history(spark: SparkSession, root: str) -> DataFrame:
