@@ -144,9 +144,9 @@ def late_message_report(spark: SparkSession, root: str, threshold_minutes: int =
 
 def batch_preview(spark: SparkSession, root: str, rows: int = 20) -> DataFrame:
     """The first parsed messages in message order, fields as parsed text."""
-    p = _parsed(spark, root)
-    return (p.orderBy(*MESSAGE_ORDER).limit(rows)
-            .select("partition", "offset", *PROFILE_FIELDS))
+    from recordflow.streaming.pipeline import preview
+
+    return preview(_parsed(spark, root), rows)
 
 
 def first_wins_unique_keys(spark: SparkSession, root: str) -> DataFrame:

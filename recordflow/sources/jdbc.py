@@ -21,10 +21,10 @@ def jdbc_scan(spark: SparkSession, url: str, table: str, column: str = "id",
     rows with a null id are still read exactly once.
     """
     props = dict(properties or {})
-    bounds = (
-        spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b",
-                        properties=props).first()
-    )
+    # The bounds come from one aggregate the database computes (pushed down
+    # by Spark, quoted by the JDBC dialect), not from a guess.
+    whole = spark.read.jdbc(url, table, properties={**props, "pushDownAggregate": "true"})
+    bounds = whole.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(url, table, column=column, lowerBound=int(bounds["lo"]),
