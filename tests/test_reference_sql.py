@@ -12,7 +12,7 @@ from tests.compare import diff, duckdb_rows, normalize, spark_rows
 NAMES = sorted(reference_sql_all())
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", os.environ.get("REFERENCE_SQL_FOLDERS", "sf0.001,odd").split(","))
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, name, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
