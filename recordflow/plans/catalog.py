@@ -24,7 +24,8 @@ _NAMES = {
             "linked_profile_groups", "profile_change_history", "approx_distinct_emails_daily",
             "approx_top_domains", "approx_value_size_quantiles"],
     stream: ["read_topic_earliest", "archive_messages", "stream_restart_recovery", "stream_profiles",
-             "stream_outcome_counts", "upsert_keyed_users", "current_profile_stream", "ingest_rate_windows"],
+             "stream_outcome_counts", "upsert_keyed_users", "current_profile_stream", "ingest_rate_windows",
+             "keyed_store_compaction", "stream_rejects_daily"],
     staging: ["scan_staging_parallel", "split_identity_columns", "split_attribute_columns",
               "keyed_text_timestamps", "column_rule_violations", "email_case_conflicts",
               "keyed_key_variants", "profiles_per_country", "email_domain_counts", "invalid_email_report",
