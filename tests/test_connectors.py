@@ -62,3 +62,19 @@ def test_preview_sink_shows_first_rows_in_message_order(spark, lake):
     handler = ProfileStream(spark, lake, sinks=(), preview_rows=5)
     handler(spark.read.parquet(f"{root}/topic_messages.parquet"), 0)
     assert len(handler.last_preview) == 5
+
+
+def test_poll_stream_fetches_at_a_limited_rate_and_stops(spark, lake):
+    from recordflow.streaming.poll import poll_api
+
+    def fake_fetch(url, timeout):
+        # A made-up envelope; no request leaves the process.
+        return 200, '{"results": [{"email": "made.up@example.test"}]}', None
+
+    got = poll_api(spark, "http://api.invalid/profile", f"{lake}/fetches", f"{lake}/ck", "run-1",
+                   duration_seconds=6, interval_seconds=1, fetch=fake_fetch)
+    rows = got.collect()
+    assert 1 <= len(rows) <= 8
+    assert len({r.seq for r in rows}) == len(rows)
+    assert all(r.status == 200 and r.run_id == "run-1" for r in rows)
+    assert not any(q.isActive for q in spark.streams.active)
