@@ -3,7 +3,7 @@
 Every micro-batch or load writes only its own partition (``batch_id=N`` or
 ``load_id=X``) with dynamic partition overwrite.  Writing the same batch
 again replaces that partition instead of adding to it, which makes the
-at-least-once ``foreachBatch`` contract exactly-once for the stored rows.
+at-least-once ``foreachBatch`` delivery exactly-once for the stored rows.
 """
 
 from __future__ import annotations
