@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.coerce import landing_postcode
 from recordflow.functions.profile import encode_profile
 from recordflow.functions.timestamps import iso_instant, iso_wallclock, utc_date
 from recordflow.operators.rules import breaks_length
 from recordflow.operators.unique import first_wins, held_by_target
-from recordflow.plans.topic import landing_postcode
 from recordflow.session import read_table, scratch_path
 from recordflow.sinks.parquet import read_batches, read_or_empty, write_partition
 from recordflow.sources.api import complete_profiles, distinct_fetches, fetch_records, is_success

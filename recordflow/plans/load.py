@@ -29,7 +29,7 @@ from recordflow.operators.unique import first_wins, held_by_target
 from recordflow.session import read_table, scratch_path
 from recordflow.sinks.commit import commit_pair, committed
 from recordflow.sinks.parquet import ensure_tables
-from recordflow.specs import ATTRIBUTE, ATTRIBUTE_FIELDS, IDENTITY, IDENTITY_FIELDS, TARGET_TABLES
+from recordflow.specs import ATTRIBUTE_FIELDS, IDENTITY, IDENTITY_FIELDS, TARGET_TABLES
 
 OUTCOMES = ("inserted", "skipped", "rejected")
 

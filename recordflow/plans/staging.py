@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import address_country, email_domain, email_problem, normalize_key
@@ -12,7 +12,7 @@ from recordflow.operators.rules import (absent_children, column_rule_violations
 from recordflow.operators.unique import insert_absent_any_key as absent_any_key
 from recordflow.session import read_table
 from recordflow.sources.jdbc import parquet_scan
-from recordflow.specs import ATTRIBUTE_FIELDS, IDENTITY_FIELDS, STAGING
+from recordflow.specs import ATTRIBUTE_FIELDS, IDENTITY_FIELDS, PROFILE_LENGTHS, STAGING
 
 
 def _staged(spark: SparkSession, root: str) -> DataFrame:
@@ -42,9 +42,7 @@ def keyed_text_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 def column_rule_violations(spark: SparkSession, root: str) -> DataFrame:
     """One row per staging row and broken required-column or length rule."""
-    lengths = {"first_name": 50, "last_name": 50, "email": 100, "username": 50,
-               "gender": 10, "postcode": 50, "phone": 20}
-    return rule_rows(_staged(spark, root), "id", ["first_name", "last_name", "email", "username"], lengths)
+    return rule_rows(_staged(spark, root), "id", list(IDENTITY_FIELDS), PROFILE_LENGTHS)
 
 
 def email_case_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.profile import message_text
 from recordflow.functions.text import casefold_rtrim, email_domain, normalize_key
+from recordflow.functions.coerce import landing_postcode
 from recordflow.functions.timestamps import iso_instant, iso_wallclock
 from recordflow.operators.graph import connected_components
 from recordflow.operators.history import change_history, running_max_before
@@ -51,16 +52,6 @@ def parse_profile_timestamps(spark: SparkSession, root: str) -> DataFrame:
         iso_instant(F.col("registered")).alias("registered"))
 
 
-def landing_postcode(text) -> "F.Column":
-    """Postcode text as the landing table's integer: ASCII digits up to 2147483647, else null."""
-    digits = F.regexp_replace(text, "^0+", "")
-    return F.when(
-        text.rlike("^[0-9]+$") & (F.length(digits) <= 10),
-        F.when(F.length(digits) == 0, F.lit(0)).otherwise(
-            F.when(digits.cast("bigint") <= 2147483647, digits.cast("bigint").cast("int"))),
-    )
-
-
 def coerce_landing_types(spark: SparkSession, root: str) -> DataFrame:
     """Parsed fields converted to the landing table's types, flagging failed conversions."""
     p = _parsed(spark, root)

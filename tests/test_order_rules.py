@@ -6,7 +6,6 @@ import os
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from recordflow.operators.unique import first_wins
 from recordflow.plans import api, load, stream, topic
