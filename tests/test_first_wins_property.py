@@ -1,0 +1,22 @@
+"""First-wins on random small tables equals serial insertion into two unique columns."""
+
+from __future__ import annotations
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from recordflow.operators.unique import first_wins
+from tests.models import serial_first_wins
+
+keys = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d", "A", "a "]))
+rows = st.lists(st.tuples(keys, keys), min_size=0, max_size=25)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows)
+def test_first_wins_equals_serial_insertion(spark, rows):
+    data = [(i, e, u) for i, (e, u) in enumerate(rows)]
+    df = spark.createDataFrame(data, "n INT, email STRING, username STRING")
+    got = {r.n for r in first_wins(df, ["email", "username"], ["n"]).where("kept").collect()}
+    want = {data[i][0] for i in serial_first_wins(data, [lambda r: r[1], lambda r: r[2]])}
+    assert got == want
