@@ -106,5 +106,11 @@ def first_wins(rows: DataFrame, keys: list[str], order: list[str], kept: str = "
         remaining = cut_lineage(nxt)
 
     accepted_all = reduce(DataFrame.unionByName, accepted_parts).withColumn(kept, F.lit(True))
+    if set(rows.columns) <= set(order) | set(keys):
+        # The stored copy already holds every column asked for; no need to
+        # recompute the caller's input.
+        base = slim.select(*[F.col(f"{ORDER}.{c}").alias(c) for c in order],
+                           *[k for k in keys if k not in order], ORDER)
+        return base.join(accepted_all, ORDER, "left").fillna(False, [kept]).select(*rows.columns, kept)
     return (with_order.join(accepted_all, ORDER, "left")
             .fillna(False, [kept]).drop(ORDER))

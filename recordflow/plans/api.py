@@ -10,7 +10,7 @@ from recordflow.functions.profile import encode_profile
 from recordflow.functions.timestamps import iso_instant, iso_wallclock, utc_date
 from recordflow.operators.rules import breaks_length
 from recordflow.operators.unique import first_wins, held_by_target
-from recordflow.session import read_table, scratch_path
+from recordflow.session import cut_lineage, read_table, scratch_path
 from recordflow.sinks.parquet import read_batches, read_or_empty, write_partition
 from recordflow.sources.api import complete_profiles, distinct_fetches, fetch_records, is_success
 from recordflow.specs import LANDING, PROFILE_FIELDS
@@ -90,11 +90,13 @@ def poll_run_stats(spark: SparkSession, root: str) -> DataFrame:
 
 # --- landing table -----------------------------------------------------------------
 
-def landing_outcomes(profiles: DataFrame, landing: DataFrame) -> DataFrame:
+def landing_outcomes(profiles: DataFrame, landing: DataFrame, with_fields: bool = True) -> DataFrame:
     """Offer flat profiles (with ``fetch_id``) to the landing table, in fetch_id order.
 
     Adds ``accepted`` and ``reason`` (first that applies: ``postcode``,
     ``timestamp``, ``length``, ``duplicate``).  A refused row blocks nothing.
+    Without ``with_fields`` only ``fetch_id``, ``accepted`` and ``reason``
+    are returned.
     """
     pc = F.col("postcode")
     bad_ts = ((F.col("dob").isNotNull() & iso_instant(F.col("dob")).isNull())
@@ -104,14 +106,16 @@ def landing_outcomes(profiles: DataFrame, landing: DataFrame) -> DataFrame:
         .when(bad_ts, F.lit("timestamp"))
         .when(breaks_length(LANDING.lengths), F.lit("length"))
     )
-    marked = profiles.withColumn("_early", early)
+    # The rule steps read these columns several times; store them once.
+    marked = cut_lineage(profiles.select("fetch_id", "email", "username", early.alias("_early")))
     cand = marked.where(F.col("_early").isNull()).select("fetch_id", "email", "username")
     held = held_by_target(cand, landing, ["email", "username"], ["fetch_id"], "_held")
     fresh = held.where(~F.col("_held")).select("fetch_id", "email", "username")
     kept = first_wins(fresh, ["email", "username"], ["fetch_id"]).select("fetch_id", "kept")
     out = marked.join(kept, "fetch_id", "left")
     reason = F.coalesce(F.col("_early"), F.when(~F.coalesce(F.col("kept"), F.lit(False)), F.lit("duplicate")))
-    return out.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("_early", "kept")
+    out = out.select("fetch_id", reason.alias("reason")).withColumn("accepted", F.col("reason").isNull())
+    return profiles.join(out, "fetch_id") if with_fields else out.select("fetch_id", "accepted", "reason")
 
 
 def landing_rows(accepted: DataFrame) -> DataFrame:
@@ -123,15 +127,16 @@ def landing_rows(accepted: DataFrame) -> DataFrame:
 
 def landing_tolerant_insert(spark: SparkSession, root: str) -> DataFrame:
     """Each complete API profile offered to the landing table: accepted, or refused with a reason."""
-    out = landing_outcomes(complete_profiles(_api(spark, root)), read_table(spark, root, "landing_users"))
-    return out.select("fetch_id", "accepted", "reason")
+    return landing_outcomes(complete_profiles(_api(spark, root)), read_table(spark, root, "landing_users"),
+                            with_fields=False)
 
 
 def ingest_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Fetches counted by how ingest ends for them: no record, landed, or refused with a reason."""
     api = _api(spark, root)
     fetches = distinct_fetches(api).select("fetch_id")
-    outcomes = landing_outcomes(complete_profiles(api), read_table(spark, root, "landing_users"))
+    outcomes = landing_outcomes(complete_profiles(api), read_table(spark, root, "landing_users"),
+                                with_fields=False)
     per_fetch = fetches.join(outcomes.select("fetch_id", "accepted", "reason"), "fetch_id", "left")
     outcome = (F.when(F.col("accepted").isNull(), F.lit("no_record"))
                .when(F.col("accepted"), F.lit("landed"))
