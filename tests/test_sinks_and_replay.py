@@ -128,3 +128,21 @@ def test_poll_runs_keep_fetches_within_the_limit(spark, lake):
     late = got.join(read_table(spark, root, "api_responses").select("fetch_id", "run_started_at").distinct(),
                     "fetch_id").where(F.col("fetched_at") >= F.col("run_started_at") + F.expr("INTERVAL 60 SECONDS"))
     assert late.isEmpty()
+
+
+def test_ensure_tables_creates_once_with_declared_columns(spark, tmp_path):
+    from recordflow.sinks.parquet import ensure_tables
+    from recordflow.specs import TARGET_TABLES
+
+    location = str(tmp_path / "warehouse")
+    names = ensure_tables(spark, location, TARGET_TABLES)
+    spark.table(names[0]).limit(0).write.mode("append").saveAsTable(names[0])
+    again = ensure_tables(spark, location, TARGET_TABLES)
+    assert names == again
+    for spec, name in zip(TARGET_TABLES, names):
+        table = spark.table(name)
+        assert table.columns == spec.column_names
+        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        assert props["recordflow.primary_key"] == ",".join(spec.primary_key)
+    staged = dict((f.name, f.dataType.simpleString()) for f in spark.table("recordflow.staged_users").schema.fields)
+    assert staged["id"] == "bigint" and staged["dob"] == "timestamp_ntz"
