@@ -5,8 +5,10 @@ record starts with its own label (an ordinal); every round, each key value
 takes the least label of its records and each record the least label of its
 key values.  Both steps are grouped minima, combined map-side, so a key
 value shared by a third of all records does not overload a task.  Rounds
-repeat until no label changes, with lineage cut every round; the number of
-rounds grows with the longest chain, not with the data.
+repeat until no label changes, with lineage cut every round.  Each round
+also replaces a label by the label's own label (label jumping), which
+shortens long chains; the number of rounds grows with the chain length,
+not with the data.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ def connected_components(nodes: DataFrame, node: str, keys: list[str], label: st
     sharing an equal non-null value in any of ``keys`` are linked; a record
     with no links is its own component.
     """
-    base = cut_lineage(nodes.select(node, *keys))
+    # Store the caller's rows once; the rounds and the result read the copy.
+    base = cut_lineage(nodes)
     edges = reduce(
         DataFrame.unionByName,
         [base.where(F.col(k).isNotNull())
@@ -37,11 +40,16 @@ def connected_components(nodes: DataFrame, node: str, keys: list[str], label: st
     while True:
         value_min = edges.join(labels, "_n").groupBy("_v").agg(F.min("_l").alias("_vl"))
         proposed = edges.join(value_min, "_v").groupBy("_n").agg(F.min("_vl").alias("_pl"))
-        updated = (labels.join(proposed, "_n", "left")
-                   .select("_n", F.least("_l", F.coalesce("_pl", "_l")).alias("_l"),
-                           (F.coalesce(F.col("_pl"), F.col("_l")) < F.col("_l")).alias("_changed")))
-        updated = cut_lineage(updated)
+        stepped = labels.join(proposed, "_n", "left").select(
+            "_n", "_l", F.least("_l", F.coalesce("_pl", "_l")).alias("_s"))
+        # Label jumping: a label is itself a record of the same component, so
+        # taking the label's own new label shortens long chains.
+        hop = stepped.select(F.col("_n").alias("_s"), F.col("_s").alias("_ss"))
+        updated = (stepped.join(hop, "_s", "left")
+                   .select("_n", F.least("_s", F.coalesce("_ss", "_s")).alias("_new"), "_l"))
+        updated = cut_lineage(updated.select("_n", F.col("_new").alias("_l"),
+                                             (F.col("_new") < F.col("_l")).alias("_changed")))
         labels = updated.select("_n", "_l")
         if updated.where("_changed").isEmpty():
             break
-    return nodes.join(labels.withColumnRenamed("_n", node).withColumnRenamed("_l", label), node)
+    return base.join(labels.withColumnRenamed("_n", node).withColumnRenamed("_l", label), node)

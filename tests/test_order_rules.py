@@ -191,3 +191,15 @@ def test_linked_groups_match_union_find(spark, folder):
     got = {(r.partition, r.offset): (r.group_partition, r.group_offset, r.group_size)
            for r in topic.linked_profile_groups(spark, root).collect()}
     assert got == want
+
+
+def test_components_of_a_long_chain(spark):
+    from recordflow.operators.graph import connected_components
+
+    # Record i shares its email with i+1 when i is even, its username when i is odd.
+    rows = [(i, f"e{(i + 1) // 2}", f"u{i // 2}") for i in range(60)] + [(100, None, None), (101, "x", None)]
+    df = spark.createDataFrame(rows, "n BIGINT, email STRING, username STRING")
+    got = {r.n: r.component for r in connected_components(df, "n", ["email", "username"]).collect()}
+    roots = union_find_groups(rows, [lambda r: r[1], lambda r: r[2]])
+    want = {rows[i][0]: rows[roots[i]][0] for i in range(len(rows))}
+    assert got == want
