@@ -114,10 +114,17 @@ def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     reread = (t.groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("copies"))
               .where(F.col("copies") > 1)
               .select(F.lit("reread").alias("kind"), "partition", "offset", "copies"))
-    msgs = distinct_messages(t.select("topic", "partition", "offset", "timestamp", "value"))
+    present = F.col("value").isNotNull() & (F.octet_length("value") > 0)
+    digest = F.sha2(F.col("value"), 256).alias("_digest")
+    # Phase 1 moves only digests: payloads of messages sent once never travel
+    # through a shuffle.
+    ids = distinct_messages(t.where(present).select("topic", "partition", "offset", digest))
+    repeated = ids.groupBy("_digest").count().where(F.col("count") > 1).select("_digest")
+    # Phase 2 compares the actual bytes of the candidates only.
+    cand = t.where(present).select("topic", "partition", "offset", "timestamp", "value", digest)
+    cand = distinct_messages(cand.join(repeated, "_digest", "left_semi"))
     first = F.min(F.struct(*[F.col(c) for c in MESSAGE_ORDER]))
-    resent = (msgs.where(F.col("value").isNotNull() & (F.octet_length("value") > 0))
-              .groupBy("value").agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"))
+    resent = (cand.groupBy("value").agg(F.count(F.lit(1)).alias("copies"), first.alias("_first"))
               .where(F.col("copies") > 1)
               .select(F.lit("resent").alias("kind"), F.col("_first.partition").alias("partition"),
                       F.col("_first.offset").alias("offset"), "copies"))
