@@ -170,11 +170,13 @@ def ingest(spark: SparkSession, api: DataFrame, landing_base: DataFrame, lake: s
 
 
 def ingest_profiles(spark: SparkSession, root: str, lake: str | None = None, run_id: str = "run-1") -> DataFrame:
-    """Run the ingest job into a lake folder and return the flat profiles it produced."""
-    from recordflow.sinks.parquet import ensure_tables
+    """Run the ingest job into a lake folder and return the flat profiles it produced.
 
+    The landing table is the Parquet folder ``<lake>/landing``, created by
+    the first run with the landing types (integer postcode, wall-clock
+    timestamps) and one partition per run.
+    """
     lake = lake or scratch_path(spark, "ingest")
-    ensure_tables(spark, f"{lake}/warehouse", [LANDING])
     api = _api(spark, root)
     ingest(spark, api, read_table(spark, root, "landing_users"), lake, run_id)
     return complete_profiles(api)

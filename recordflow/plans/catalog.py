@@ -22,7 +22,7 @@ _NAMES = {
             "duplicate_delivery_report", "late_message_report", "batch_preview",
             "first_wins_unique_keys", "first_wins_unique_keys_ci", "assign_surrogate_ids",
             "linked_profile_groups", "profile_change_history", "approx_distinct_emails_daily",
-            "approx_top_domains", "approx_value_size_quantiles"],
+            "approx_top_domains", "approx_value_size_quantiles", "profile_freshness"],
     stream: ["read_topic_earliest", "archive_messages", "stream_restart_recovery", "stream_profiles",
              "stream_outcome_counts", "upsert_keyed_users", "current_profile_stream", "ingest_rate_windows",
              "keyed_store_compaction", "stream_rejects_daily"],

@@ -244,3 +244,29 @@ def approx_value_size_quantiles(spark: SparkSession, root: str, accuracy: int =
     qcol = F.element_at(F.array(*[F.lit(q) for q in qs + [1.0]]), F.col("pos") + 1)
     return rows.select("partition", qcol.alias("q"), F.col("col").cast("bigint").alias("bytes"),
                        F.col("max_bytes").cast("bigint").alias("max_bytes"))
+
+
+def profile_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per person: how many messages, when first and last seen, when the profile last changed.
+
+    ``idle_seconds`` is the time from the person's last message to the
+    latest producer time on the topic; many messages with a single
+    version point at a producer repeating itself (a monitoring account),
+    a long idle time at a person who stopped appearing.
+    """
+    p = _parsed(spark, root).where(
+        F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("email").isNotNull())
+    p = dense_ordinals(p.drop("topic"), list(MESSAGE_ORDER), "_ord", start=0)
+    tracked = ["gender", "address", "postcode", "username", "dob", "registered", "phone", "picture"]
+    versions = change_history(p, PROFILE_KEY, "_ord", tracked, valid_from="timestamp")
+    per_version = versions.groupBy(*PROFILE_KEY).agg(
+        F.count(F.lit(1)).alias("versions"), F.max("valid_from").alias("last_change"))
+    per_key = p.groupBy(*PROFILE_KEY).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"))
+    # The latest producer time over the whole topic is a single row.
+    latest = _topic(spark, root).agg(F.max("timestamp").alias("_latest"))
+    out = per_key.join(per_version, PROFILE_KEY).crossJoin(F.broadcast(latest))
+    idle = (F.unix_micros(F.col("_latest")) - F.unix_micros(F.col("last_seen"))) / F.lit(1_000_000)
+    return out.select(*PROFILE_KEY, "messages", "versions", "first_seen", "last_seen", "last_change",
+                      idle.cast("double").alias("idle_seconds"))

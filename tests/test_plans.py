@@ -11,7 +11,7 @@ import pytest
 from recordflow.plans.catalog import JOBS
 
 # Joins with a single-row side (a total) are planned as a broadcast nested loop on purpose.
-ONE_ROW_SIDE = {"busiest_profiles"}
+ONE_ROW_SIDE = {"busiest_profiles", "profile_freshness"}
 
 
 def _plan(df) -> str:

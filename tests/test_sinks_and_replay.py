@@ -91,6 +91,8 @@ def test_ingest_rerun_publishes_nothing_new(spark, lake):
     assert spark.read.parquet(f"{lake}/topic").count() == topic1
     assert spark.read.parquet(f"{lake}/landing").count() == landed1
     assert topic1 == api.complete_records(spark, root).count()
+    types = dict(spark.read.parquet(f"{lake}/landing").dtypes)
+    assert types["postcode"] == "int" and types["dob"] == "timestamp_ntz"
 
 
 def test_published_values_round_trip(spark):
