@@ -13,6 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,10 +43,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
 
     Used by the iterative operators, so that a lost executor recomputes one
-    round from stored files instead of the whole chain of rounds.
+    round from stored files instead of the whole chain of rounds.  The rows
+    are persisted while the checkpoint is written, so writing the files does
+    not compute them a second time; the stored files then replace the cache.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
