@@ -35,27 +35,34 @@ ORDER = "_order"
 
 
 def insert_absent_any_key(rows: DataFrame, target: DataFrame, keys: list[str],
-                          target_keys: list[str] | None = None) -> DataFrame:
+                          target_keys: list[str] | None = None, narrow_target: bool = False) -> DataFrame:
     """Rows whose key values appear in none of the target's key columns.
 
     One anti-join per key (an ``OR`` of keys would plan as a nested loop);
-    a null key matches nothing.
+    a null key matches nothing.  With ``narrow_target`` (for a small batch
+    against a large table) the target's key column is first semi-joined
+    with the batch's own key values; once adaptive execution has measured
+    that side as small it is broadcast, so the large table is filtered
+    where it is read and never shuffled.
     """
     tkeys = target_keys or keys
     out = rows
     for k, tk in zip(keys, tkeys):
         t = target.select(F.col(tk).alias("_tk")).where(F.col("_tk").isNotNull())
+        if narrow_target:
+            wanted = rows.select(F.col(k).alias("_tk")).where(F.col("_tk").isNotNull()).distinct()
+            t = t.join(wanted, "_tk", "left_semi")
         out = out.join(t, out[k] == t["_tk"], "left_anti")
     return out
 
 
 def held_by_target(rows: DataFrame, target: DataFrame, keys: list[str], row_id: list[str],
-                   flag: str, target_keys: list[str] | None = None) -> DataFrame:
+                   flag: str, target_keys: list[str] | None = None, narrow_target: bool = False) -> DataFrame:
     """Add boolean ``flag``: some key value of the row appears in the target.
 
     ``row_id`` names columns that identify a row of ``rows``.
     """
-    absent = insert_absent_any_key(rows.select(*row_id, *keys), target, keys, target_keys)
+    absent = insert_absent_any_key(rows.select(*row_id, *keys), target, keys, target_keys, narrow_target)
     marked = absent.select(*row_id, F.lit(False).alias(flag))
     return rows.join(marked, row_id, "left").fillna(True, [flag])
 

@@ -203,3 +203,15 @@ def test_components_of_a_long_chain(spark):
     roots = union_find_groups(rows, [lambda r: r[1], lambda r: r[2]])
     want = {rows[i][0]: rows[roots[i]][0] for i in range(len(rows))}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_narrowed_target_gives_the_same_rows(spark, folder):
+    from recordflow.operators.unique import insert_absent_any_key
+
+    root = _root(folder)
+    rows = spark.read.parquet(f"{root}/staged_users.parquet").select("id", "email", "username")
+    target = spark.read.parquet(f"{root}/secret_users.parquet")
+    plain = {r.id for r in insert_absent_any_key(rows, target, ["email", "username"]).collect()}
+    narrow = {r.id for r in insert_absent_any_key(rows, target, ["email", "username"], narrow_target=True).collect()}
+    assert plain == narrow
