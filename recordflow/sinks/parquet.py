@@ -27,7 +27,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     """The Parquet table at ``path``, or an empty frame of ``schema`` if it has no files yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
