@@ -1,0 +1 @@
+"""Table rules and order-dependent operators: unique keys, upserts, dense ids, neighbours, components."""
