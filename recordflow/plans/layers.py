@@ -19,7 +19,8 @@ from recordflow.session import read_table, scratch_path
 from recordflow.sinks.parquet import write_snapshot
 from recordflow.specs import PROFILE_FIELDS
 
-# The reporting date used when the caller gives none.
+# The reporting date and load id used when neither the caller nor the session
+# settings ``recordflow.as_of`` / ``recordflow.load_id`` give one.
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
 DEFAULT_LOAD_ID = "initial"
 
@@ -28,19 +29,25 @@ def _as_of(as_of) -> Column:
     return F.lit(as_of or DEFAULT_AS_OF).cast("date")
 
 
+def _setting(spark: SparkSession, name: str, given, default):
+    return given if given is not None else (spark.conf.get(f"recordflow.{name}", None) or default)
+
+
 def bronze_snapshot(spark: SparkSession, root: str, lake: str | None = None,
-                    load_id: str = DEFAULT_LOAD_ID) -> DataFrame:
+                    load_id: str | None = None) -> DataFrame:
     """The identity table copied raw into the lake, tagged with ``load_id``."""
     lake = lake or scratch_path(spark, "lake")
+    load_id = _setting(spark, "load_id", load_id, DEFAULT_LOAD_ID)
     rows = read_table(spark, root, "secret_users")
     return write_snapshot(rows, f"{lake}/bronze/secret_users", "load_id", load_id).select(
         *rows.columns, "load_id")
 
 
 def bronze_details_snapshot(spark: SparkSession, root: str, lake: str | None = None,
-                            load_id: str = DEFAULT_LOAD_ID) -> DataFrame:
+                            load_id: str | None = None) -> DataFrame:
     """The attribute table copied raw into the lake, tagged with ``load_id``."""
     lake = lake or scratch_path(spark, "lake")
+    load_id = _setting(spark, "load_id", load_id, DEFAULT_LOAD_ID)
     rows = read_table(spark, root, "user_details")
     return write_snapshot(rows, f"{lake}/bronze/user_details", "load_id", load_id).select(
         *rows.columns, "load_id")
@@ -60,6 +67,7 @@ def refine(identity: DataFrame, details: DataFrame, as_of=None) -> DataFrame:
 
 
 def _silver(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    as_of = _setting(spark, "as_of", as_of, DEFAULT_AS_OF)
     return refine(read_table(spark, root, "secret_users"), read_table(spark, root, "user_details"), as_of)
 
 

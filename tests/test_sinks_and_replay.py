@@ -148,3 +148,18 @@ def test_ensure_tables_creates_once_with_declared_columns(spark, tmp_path):
         assert props["recordflow.primary_key"] == ",".join(spec.primary_key)
     staged = dict((f.name, f.dataType.simpleString()) for f in spark.table("recordflow.staged_users").schema.fields)
     assert staged["id"] == "bigint" and staged["dob"] == "timestamp_ntz"
+
+
+def test_as_of_and_load_id_from_session_settings(spark, lake):
+    root = _root()
+    spark.conf.set("recordflow.as_of", "2030-01-01")
+    spark.conf.set("recordflow.load_id", "L9")
+    try:
+        later = {r.detail_id: r.age for r in layers.silver_profiles(spark, root, f"{lake}/a").collect()}
+        tagged = {r.load_id for r in layers.bronze_snapshot(spark, root, f"{lake}/b").collect()}
+    finally:
+        spark.conf.unset("recordflow.as_of")
+        spark.conf.unset("recordflow.load_id")
+    base = {r.detail_id: r.age for r in layers.silver_profiles(spark, root, f"{lake}/c").collect()}
+    assert tagged == {"L9"}
+    assert all(later[k] - base[k] in (3, 4) for k in base)
