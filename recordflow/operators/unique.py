@@ -68,9 +68,19 @@ def held_by_target(rows: DataFrame, target: DataFrame, keys: list[str], row_id:
 
 
 def _order_struct(order: list[str]) -> Column:
+    # A single order column is used as it is: minima over a number combine in
+    # a hash aggregate, minima over a struct need a sort aggregate.
+    if len(order) == 1:
+        return F.col(order[0])
     return F.struct(*[F.col(c) for c in order])
 
 
+def _order_fields(order: list[str]) -> list[Column]:
+    if len(order) == 1:
+        return [F.col(ORDER).alias(order[0])]
+    return [F.col(f"{ORDER}.{c}").alias(c) for c in order]
+
+
 def first_wins(rows: DataFrame, keys: list[str], order: list[str], kept: str = "kept") -> DataFrame:
     """Add boolean ``kept``: the row survives serial insertion under unique ``keys``.
 
@@ -116,8 +126,7 @@ def first_wins(rows: DataFrame, keys: list[str], order: list[str], kept: str = "
     if set(rows.columns) <= set(order) | set(keys):
         # The stored copy already holds every column asked for; no need to
         # recompute the caller's input.
-        base = slim.select(*[F.col(f"{ORDER}.{c}").alias(c) for c in order],
-                           *[k for k in keys if k not in order], ORDER)
+        base = slim.select(*_order_fields(order), *[k for k in keys if k not in order], ORDER)
         return base.join(accepted_all, ORDER, "left").fillna(False, [kept]).select(*rows.columns, kept)
     return (with_order.join(accepted_all, ORDER, "left")
             .fillna(False, [kept]).drop(ORDER))
