@@ -78,3 +78,24 @@ def test_poll_stream_fetches_at_a_limited_rate_and_stops(spark, lake):
     assert len({r.seq for r in rows}) == len(rows)
     assert all(r.status == 200 and r.run_id == "run-1" for r in rows)
     assert not any(q.isActive for q in spark.streams.active)
+
+
+def test_jdbc_scan_of_an_empty_table(spark):
+    url = _derby_url()
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc_append(spark.createDataFrame([], "id BIGINT, email STRING"), url, "EMPTY_T", props)
+    assert jdbc_scan(spark, url, "EMPTY_T", "id", num_partitions=4, properties=props).count() == 0
+
+
+def test_appended_topic_files_are_read_by_the_topic_stream(spark, tmp_path):
+    from recordflow.sources.topic import append_to_topic_files, topic_file_stream
+    from recordflow.streaming.runner import run_available
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    topic = spark.read.parquet(f"{root}/topic_messages.parquet")
+    path = str(tmp_path / "topic")
+    append_to_topic_files(topic.limit(10), path)
+    append_to_topic_files(topic.limit(5), path)
+    seen = []
+    run_available(topic_file_stream(spark, path), lambda b, i: seen.append(b.count()), str(tmp_path / "ck"))
+    assert sum(seen) == 15
