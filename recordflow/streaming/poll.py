@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.sinks.parquet import read_batches, write_partition
@@ -41,3 +41,17 @@ def poll_api(spark: SparkSession, url: str, out: str, checkpoint: str, run_id: s
     finally:
         query.stop()
     return read_batches(spark, out, POLL_SCHEMA).drop("batch_id")
+
+
+def as_fetch_log(polled: DataFrame, run_number: int, run_started_at: str | None = None) -> DataFrame:
+    """Stored poll responses in the shape of the fetch log the ingest job reads.
+
+    Fetch ids are unique across runs: ``run_number * 2^32 + seq``.  Without
+    ``run_started_at`` the run starts at its first fetch.
+    """
+    started = (F.lit(run_started_at).cast("timestamp") if run_started_at
+               else F.min("fetched_at").over(Window.partitionBy("run_id")))
+    return polled.select(
+        (F.lit(run_number).cast("bigint") * F.lit(1 << 32) + F.col("seq")).alias("fetch_id"),
+        F.lit(run_number).cast("bigint").alias("run_id"),
+        started.alias("run_started_at"), "fetched_at", "status", "body", "error")

@@ -99,3 +99,36 @@ def test_appended_topic_files_are_read_by_the_topic_stream(spark, tmp_path):
     seen = []
     run_available(topic_file_stream(spark, path), lambda b, i: seen.append(b.count()), str(tmp_path / "ck"))
     assert sum(seen) == 15
+
+
+def test_poll_then_ingest_publishes_and_lands(spark, lake):
+    import json
+
+    from recordflow.plans.api import ingest
+    from recordflow.streaming.poll import as_fetch_log, poll_api
+
+    # A made-up profile in the API's envelope shape.
+    profile = {"gender": "female", "name": {"first": "Made", "last": "Up"},
+               "location": {"street": {"number": 1, "name": "Test Road"}, "city": "Nowhere",
+                            "state": "None State", "country": "Testland", "postcode": "01234"},
+               "email": "made.up@example.test", "login": {"username": "madeup"},
+               "dob": {"date": "1990-01-01T00:00:00.000Z"}, "registered": {"date": "2020-01-01T00:00:00.000Z"},
+               "phone": "555-0100", "picture": {"medium": "https://example.test/m.jpg"}}
+    body = json.dumps({"results": [profile]})
+
+    def fake_fetch(url, timeout):
+        return 200, body, None
+
+    polled = poll_api(spark, "http://api.invalid/profile", f"{lake}/fetches", f"{lake}/ck", "run-1",
+                      duration_seconds=5, interval_seconds=1, fetch=fake_fetch)
+    log = as_fetch_log(polled, 1)
+    n = log.count()
+    assert n >= 1
+    landing = spark.createDataFrame([], "first_name STRING, last_name STRING, gender STRING, address STRING, "
+                                        "postcode INT, email STRING, username STRING, dob TIMESTAMP_NTZ, "
+                                        "registered TIMESTAMP_NTZ, phone STRING, picture STRING")
+    result = ingest(spark, log, landing, f"{lake}/ingest", "run-1")
+    # Every fetch is published; the same person lands once, the rest are refused as duplicates.
+    assert result == {"published": n, "landed": 1, "refused": n - 1}
+    landed = spark.read.parquet(f"{lake}/ingest/landing").collect()
+    assert landed[0].postcode == 1234 and landed[0].address == "1 Test Road, Nowhere, None State, Testland"
