@@ -33,10 +33,13 @@ def iso_instant(text: Column) -> Column:
 
 
 def utc_wallclock(instant: Column) -> Column:
-    """An instant as its UTC wall-clock time (``TIMESTAMP_NTZ``)."""
-    return F.convert_timezone(
-        F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz")
-    )
+    """An instant as its UTC wall-clock time (``TIMESTAMP_NTZ``).
+
+    Plain arithmetic on microseconds since the epoch: no session time zone
+    is involved, so daylight-saving gaps and overlaps cannot shift it.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
 def utc_date(instant: Column) -> Column:
@@ -50,8 +53,15 @@ def iso_wallclock(text: Column) -> Column:
 
 
 def keyed_text(wallclock: Column) -> Column:
-    """UTC wall-clock time as the keyed store's text, with millisecond precision."""
-    return F.date_format(wallclock, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    """UTC wall-clock time as the keyed store's text, with millisecond precision.
+
+    Built from the value's own fields, since formatting a wall-clock value
+    would pass it through the session time zone.
+    """
+    millis = F.floor(F.date_part(F.lit("SECOND"), wallclock) * 1000).cast("int") % 1000
+    return F.when(wallclock.isNotNull(), F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d.%03dZ", F.year(wallclock), F.month(wallclock),
+        F.dayofmonth(wallclock), F.hour(wallclock), F.minute(wallclock), F.second(wallclock), millis))
 
 
 def keyed_text_instant(text: Column) -> Column:

@@ -26,7 +26,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.session.timeZone", os.environ.get("TEST_SESSION_TZ", "UTC"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
