@@ -90,13 +90,15 @@ def poll_run_stats(spark: SparkSession, root: str) -> DataFrame:
 
 # --- landing table -----------------------------------------------------------------
 
-def landing_outcomes(profiles: DataFrame, landing: DataFrame, with_fields: bool = True) -> DataFrame:
+def landing_outcomes(profiles: DataFrame, landing: DataFrame, with_fields: bool = True,
+                     narrow_target: bool = False) -> DataFrame:
     """Offer flat profiles (with ``fetch_id``) to the landing table, in fetch_id order.
 
     Adds ``accepted`` and ``reason`` (first that applies: ``postcode``,
     ``timestamp``, ``length``, ``duplicate``).  A refused row blocks nothing.
     Without ``with_fields`` only ``fetch_id``, ``accepted`` and ``reason``
-    are returned.
+    are returned.  ``narrow_target`` suits one run's fetches against a large
+    landing table (see :func:`recordflow.operators.unique.insert_absent_any_key`).
     """
     pc = F.col("postcode")
     bad_ts = ((F.col("dob").isNotNull() & iso_instant(F.col("dob")).isNull())
@@ -109,7 +111,8 @@ def landing_outcomes(profiles: DataFrame, landing: DataFrame, with_fields: bool
     # The rule steps read these columns several times; store them once.
     marked = cut_lineage(profiles.select("fetch_id", "email", "username", early.alias("_early")))
     cand = marked.where(F.col("_early").isNull()).select("fetch_id", "email", "username")
-    held = held_by_target(cand, landing, ["email", "username"], ["fetch_id"], "_held")
+    held = held_by_target(cand, landing, ["email", "username"], ["fetch_id"], "_held",
+                          narrow_target=narrow_target)
     fresh = held.where(~F.col("_held")).select("fetch_id", "email", "username")
     kept = first_wins(fresh, ["email", "username"], ["fetch_id"]).select("fetch_id", "kept")
     out = marked.join(kept, "fetch_id", "left")
@@ -159,7 +162,7 @@ def ingest(spark: SparkSession, api: DataFrame, landing_base: DataFrame, lake: s
     write_partition(messages, f"{lake}/topic", "run", run_id)
     landed = read_or_empty(spark, f"{lake}/landing", ", ".join(f"`{c}` {t}" for c, t in LANDING.columns) + ", run STRING")
     target = landing_base.unionByName(landed.where(F.col("run") != run_id).drop("run"))
-    outcomes = landing_outcomes(new, target).cache()
+    outcomes = landing_outcomes(new, target, narrow_target=True).cache()
     write_partition(landing_rows(outcomes.where("accepted")), f"{lake}/landing", "run", run_id)
     write_partition(outcomes.where(~F.col("accepted")).select("fetch_id", "reason"),
                     f"{lake}/landing_rejects", "run", run_id)
