@@ -1,4 +1,4 @@
-"""First-wins on random small tables equals serial insertion into two unique columns."""
+"""Set-based operators on random small tables equal their row-at-a-time models."""
 
 from __future__ import annotations
 
@@ -20,3 +20,16 @@ def test_first_wins_equals_serial_insertion(spark, rows):
     got = {r.n for r in first_wins(df, ["email", "username"], ["n"]).where("kept").collect()}
     want = {data[i][0] for i in serial_first_wins(data, [lambda r: r[1], lambda r: r[2]])}
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows)
+def test_components_equal_union_find(spark, rows):
+    from recordflow.operators.graph import connected_components
+    from tests.models import union_find_groups
+
+    data = [(i, e, u) for i, (e, u) in enumerate(rows)]
+    df = spark.createDataFrame(data, "n BIGINT, email STRING, username STRING")
+    got = {r.n: r.component for r in connected_components(df, "n", ["email", "username"]).collect()}
+    roots = union_find_groups(data, [lambda r: r[1], lambda r: r[2]])
+    assert got == {data[i][0]: data[roots[i]][0] for i in range(len(data))}
