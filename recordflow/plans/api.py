@@ -192,13 +192,13 @@ def poll_api_runs(spark: SparkSession, root: str, checkpoint: str | None = None,
     Each micro-batch drops fetches already seen in earlier batches and
     writes its own partition, so a replayed batch changes nothing.
     """
-    from recordflow.sources.topic import _stream_path
+    from recordflow.sources.topic import stream_path
 
     base = scratch_path(spark, "poll")
     checkpoint = checkpoint or f"{base}/_checkpoint"
     out = out or f"{base}/runs"
     schema = read_table(spark, root, "api_responses").schema
-    stream = spark.readStream.schema(schema).parquet(_stream_path(f"{root}/api_responses.parquet"))
+    stream = spark.readStream.schema(schema).parquet(stream_path(f"{root}/api_responses.parquet"))
     result_schema = "run_id BIGINT, fetch_id BIGINT, fetched_at TIMESTAMP, ok BOOLEAN, batch_id BIGINT"
     limit = F.col("run_started_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(RUN_SECONDS))
 

@@ -35,7 +35,9 @@ def classify_messages(messages: DataFrame, keep_value: bool = True) -> DataFrame
     """Add ``status`` and the eleven profile fields parsed from ``value``.
 
     The value is parsed in a single projection (one parse per row) into a
-    struct that is then expanded.
+    struct that is then expanded.  A filter on the result would be pushed
+    below that projection and parse again, so callers that filter persist
+    the result first (see :func:`classified_messages` for whole tables).
     """
     other = [c for c in messages.columns if c != "value" or keep_value]
     parsed = messages.select(*other, parse_message(F.col("value")).alias("_parsed"))
@@ -67,8 +69,8 @@ def parsed_messages(topic: DataFrame, keep_value: bool = False) -> DataFrame:
     return classified_messages(topic, keep_value).where(F.col("status") == "ok").drop("status")
 
 
-def _stream_path(path: str) -> str:
-    # A file stream lists a folder or a glob; a single table file becomes a glob of itself.
+def stream_path(path: str) -> str:
+    """A path a file stream can list: a folder or glob as given, a single file as a glob of itself."""
     if os.path.isfile(path) or path.endswith(".parquet") and not os.path.isdir(path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
@@ -83,7 +85,7 @@ def topic_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_path(path))
+    return reader.parquet(stream_path(path))
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
