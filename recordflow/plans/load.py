@@ -27,8 +27,8 @@ from recordflow.operators.ordering import dense_ordinals
 from recordflow.operators.rules import breaks_length
 from recordflow.operators.unique import first_wins, held_by_target
 from recordflow.session import read_table, scratch_path
-from recordflow.sinks.commit import commit_pair, committed
-from recordflow.sinks.parquet import ensure_tables
+from recordflow.sinks.commit import LOADS_SCHEMA, commit_pair, committed
+from recordflow.sinks.parquet import ensure_tables, read_or_empty
 from recordflow.specs import ATTRIBUTE_FIELDS, IDENTITY, IDENTITY_FIELDS, TARGET_TABLES
 
 OUTCOMES = ("inserted", "skipped", "rejected")
@@ -137,9 +137,6 @@ ATTRIBUTE_SCHEMA_COLS = ["id", "critical_user_id", *ATTRIBUTE_FIELDS]
 def atomic_split_commit(spark: SparkSession, root: str, lake: str | None = None,
                         load_id: str = "load-1") -> DataFrame:
     """Run the split load as one commit and return the committed loads with their row counts."""
-    from recordflow.sinks.commit import LOADS_SCHEMA
-    from recordflow.sinks.parquet import read_or_empty
-
     lake = lake or scratch_path(spark, "split")
     run_split_load(*_inputs(spark, root), lake, load_id)
     return read_or_empty(spark, f"{lake}/_loads", LOADS_SCHEMA)
