@@ -14,7 +14,10 @@ from recordflow.plans.catalog import JOBS
 
 def main(argv: list[str]) -> int:
     if len(argv) < 2 or argv[0] not in JOBS:
-        print("usage: python -m recordflow <job> <root> [rows]\njobs: " + ", ".join(sorted(JOBS)))
+        print("usage: python -m recordflow <job> <root> [rows]\n\njobs:")
+        for name in sorted(JOBS):
+            doc = (JOBS[name].__doc__ or "").strip().splitlines()
+            print(f"  {name:32} {doc[0] if doc else ''}")
         return 2
     spark = SparkSession.builder.appName(f"recordflow-{argv[0]}").getOrCreate()
     df = JOBS[argv[0]](spark, argv[1])
