@@ -19,17 +19,21 @@ _SUSPECT = re.compile(r" (?=\s|\Z)")
 _SPACE_IN_RUN = re.compile(r"\s (?=\s|\Z)")
 
 
+# Punctuation that always starts a match of its own after a letter.
+_STOPS = ".,;:!?"
+
+
 class _Memory(dict):
     """Encoded units by text, emptied when it reaches ``most`` entries."""
 
-    def __init__(self, encode: Callable[[str], bytes], prefix: str, most: int):
+    def __init__(self, encode: Callable[[str], bytes], most: int):
         super().__init__()
-        self.encode, self.prefix, self.most = encode, prefix, most
+        self.encode, self.most = encode, most
 
     def __missing__(self, unit: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        ids = self.encode(self.prefix + unit)
+        ids = self.encode(unit)
         if len(unit) < 200:
             self[unit] = ids
         return ids
@@ -39,12 +43,22 @@ class UnitEncoder:
     """Encodes texts to token ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, encode: Callable[[str], list[int]], most: int = 400_000):
-        def packed(text: str) -> bytes:
-            return array("I", encode(text)).tobytes()
+        self._encode = encode
+        self._first = _Memory(lambda unit: self._parts(unit, "", self._first), most // 2)
+        self._spaced = _Memory(lambda unit: self._parts(unit, " ", self._spaced), most)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._encode(text)).tobytes()
 
-        self._whole = packed
-        self._first = _Memory(packed, "", most // 8)
-        self._spaced = _Memory(packed, " ", most)
+    def _parts(self, unit: str, prefix: str, memory: _Memory) -> bytes:
+        """Encode a unit from remembered parts where the pattern is sure to split it."""
+        if "\n" in unit and len(unit) > 1:
+            first, *rest = unit.split("\n")
+            if first and all(rest) and not any(p[0].isspace() or p[-1].isspace() for p in (first, *rest)):
+                return memory[first] + b"".join(self._first["\n"] + self._first[p] for p in rest)
+        elif len(unit) > 1 and unit[-1] in _STOPS and unit[-2] < "\u0250" and unit[-2].isalpha():
+            return memory[unit[:-1]] + self._first[unit[-1]]
+        return self._whole(prefix + unit)
 
     def __call__(self, text: str | None) -> bytes:
         if not text:

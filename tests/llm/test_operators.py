@@ -74,8 +74,8 @@ def test_bpe_equals_the_public_encoder_and_decodes():
     public = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     own, rng = bpe.BacktrackingBpe(ranks), random.Random(2)
     encode = bpe.UnitEncoder(own.encode)
-    for _ in range(3000):
-        text = "".join(rng.choice(" \n\t  aábc'stre0²_\x1c\x85ß!漢😀") for _ in range(rng.randint(0, 16)))
+    for _ in range(20_000):
+        text = "".join(rng.choice(" \n\t  aábc'stre0²_\x1c\x85ß!.,漢😀") for _ in range(rng.randint(0, 16)))
         ids = np.frombuffer(encode(text), "<u4").tolist()
         assert ids == public.encode_ordinary(text)
         assert own.decode(ids) == text.encode()
