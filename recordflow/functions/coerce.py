@@ -16,7 +16,7 @@ def landing_postcode(text: Column) -> Column:
     """
     digits = F.regexp_replace(text, "^0+", "")
     return F.when(
-        text.rlike("^[0-9]+$") & (F.length(digits) <= 10),
+        text.rlike(r"^[0-9]+\z") & (F.length(digits) <= 10),
         F.when(F.length(digits) == 0, F.lit(0)).otherwise(
             F.when(digits.cast("bigint") <= INT_MAX, digits.cast("bigint").cast("int"))),
     )

@@ -45,6 +45,9 @@ ENVELOPE_PATHS = (
     ("picture", "$.picture.medium"),
 )
 
+# Follows a value in an array, to see that the value is complete.
+_END = "end of value"
+
 # The text written for a missing part of an address.
 NULL_TEXT = "None"
 
@@ -63,36 +66,32 @@ def parse_message(value: Column) -> Column:
     not JSON).  ``fields`` holds the eleven profile fields, null unless ok.
     """
     text = message_text(value)
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    parsed = F.from_json(
-        text,
-        _MESSAGE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
-    )
-    is_object = (
-        trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & parsed.isNotNull()
-        & parsed["_corrupt"].isNull()
-    )
-    # A complete JSON value that is not an object; the parser alone would
-    # also accept a valid value followed by stray text.
-    whole_value = (
-        (trimmed.startswith("[") & trimmed.endswith("]"))
-        | (trimmed.startswith('"') & trimmed.endswith('"') & (F.length(trimmed) > 1))
-        | trimmed.isin("null", "true", "false")
-        | trimmed.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
-    )
-    status = (
-        F.when(text.isNull(), F.lit("null"))
-        .when(F.octet_length(text) == 0, F.lit("empty"))
-        .when(~F.is_valid_utf8(text), F.lit("malformed"))
-        .when(is_object, F.lit("ok"))
-        .when(whole_value & F.try_parse_json(text).isNotNull(), F.lit("not_object"))
-        .otherwise(F.lit("malformed"))
-    )
-    fields = F.when(status == "ok", parsed.dropFields("_corrupt"))
-    return F.struct(status.alias("status"), fields.alias("fields"))
+    parsed = F.from_json(text, _MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+
+    def classified(once: Column) -> Column:
+        text, parsed = once["text"], once["parsed"]
+        is_object = F.btrim(text, F.lit(_JSON_SPACE)).startswith("{")
+        status = (
+            F.when(text.isNull(), F.lit("null"))
+            .when(F.octet_length(text) == 0, F.lit("empty"))
+            .when(~F.is_valid_utf8(text) | ~once["whole"], F.lit("malformed"))
+            .when(~is_object, F.lit("not_object"))
+            .when(parsed.isNotNull() & parsed["_corrupt"].isNull(), F.lit("ok"))
+            .otherwise(F.lit("malformed"))
+        )
+        fields = F.when(status == "ok", parsed.dropFields("_corrupt"))
+        return F.struct(status.alias("status"), fields.alias("fields"))
+
+    # As the element of an array the parsed value is computed once, however often it is used.
+    once = F.struct(text.alias("text"), parsed.alias("parsed"), is_json(text).alias("whole"))
+    return F.get(F.transform(F.array(once), classified), F.lit(0))
+
+
+def is_json(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value; a parser alone accepts text after it."""
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>",
+                        {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == _END), F.lit(False))
 
 
 def envelope(body: Column) -> Column:
@@ -104,7 +103,7 @@ def envelope(body: Column) -> Column:
     doc = F.try_parse_json(body)
     results = F.try_variant_get(doc, "$.results", "array<variant>")
     return F.when(
-        F.size(results) > 0,
+        is_json(body) & (F.size(results) > 0),
         F.struct(
             F.get(results, 0).alias("first"),
             (F.size(results) - 1).cast("int").alias("extra"),

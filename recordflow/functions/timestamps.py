@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$"
-_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?\z"
+_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # The two text forms the keyed store holds.
 KEYED_TEXT_PATTERNS = (
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$",
-    r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}\+0000$",
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z",
+    r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}\+0000\z",
 )
 
 

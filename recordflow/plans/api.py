@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from recordflow.functions.timestamps import iso_instant, iso_wallclock, utc_date
 from recordflow.operators.rules import breaks_length
 from recordflow.operators.unique import first_wins, held_by_target
 from recordflow.session import cut_lineage, read_table, scratch_path
+from recordflow.sinks.commit import unused_id
 from recordflow.sinks.parquet import read_batches, read_or_empty, write_partition
 from recordflow.sources.api import complete_profiles, distinct_fetches, fetch_records, is_success
 from recordflow.sources.topic import stream_path
@@ -48,10 +52,18 @@ def flatten_profiles(spark: SparkSession, root: str) -> DataFrame:
     return r.select("fetch_id", *PROFILE_FIELDS)
 
 
-def publish_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Each complete flat profile as a keyless UTF-8 JSON message for the profile topic."""
-    p = complete_profiles(_api(spark, root))
-    return p.select("fetch_id", F.lit(None).cast("binary").alias("key"), encode_profile().alias("value"))
+def _messages(profiles: DataFrame) -> DataFrame:
+    """Flat profiles as keyless UTF-8 JSON messages."""
+    return profiles.select("fetch_id", F.lit(None).cast("binary").alias("key"), encode_profile().alias("value"))
+
+
+def publish_profiles(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Append each complete flat profile to the topic files in ``lake``, once; return the messages there."""
+    lake = lake or scratch_path(spark, "publish")
+    published = read_or_empty(spark, f"{lake}/topic", INGESTED_SCHEMAS["topic"])
+    new = complete_profiles(_api(spark, root)).join(published.select("fetch_id"), "fetch_id", "left_anti")
+    write_partition(_messages(new), f"{lake}/topic", "run", uuid.uuid4().hex)
+    return read_or_empty(spark, f"{lake}/topic", INGESTED_SCHEMAS["topic"]).drop("run")
 
 
 def api_daily_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -129,10 +141,18 @@ def landing_rows(accepted: DataFrame) -> DataFrame:
     return accepted.select(*[conv.get(f, F.col(f)).alias(f) for f in PROFILE_FIELDS])
 
 
-def landing_tolerant_insert(spark: SparkSession, root: str) -> DataFrame:
-    """Each complete API profile offered to the landing table: accepted, or refused with a reason."""
-    return landing_outcomes(complete_profiles(_api(spark, root)), read_table(spark, root, "landing_users"),
-                            with_fields=False)
+def landing_tolerant_insert(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Offer each complete API profile to the landing table: accepted, or refused with a reason.
+
+    Accepted rows are appended to ``<lake>/landing``; rows appended by earlier calls
+    count as part of the landing table, so a second call adds nothing.
+    """
+    lake = lake or scratch_path(spark, "landing")
+    landed = read_or_empty(spark, f"{lake}/landing", INGESTED_SCHEMAS["landing"]).drop("run")
+    target = read_table(spark, root, "landing_users").unionByName(landed)
+    outcomes = cut_lineage(landing_outcomes(complete_profiles(_api(spark, root)), target))
+    write_partition(landing_rows(outcomes.where("accepted")), f"{lake}/landing", "run", uuid.uuid4().hex)
+    return outcomes.select("fetch_id", "accepted", "reason")
 
 
 def ingest_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -148,26 +168,47 @@ def ingest_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     return per_fetch.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("fetches"))
 
 
-def ingest(spark: SparkSession, api: DataFrame, landing_base: DataFrame, lake: str, run_id: str) -> dict:
+RUNS_SCHEMA = "landed BIGINT, refused BIGINT, run STRING"
+INGESTED_SCHEMAS = {
+    "topic": "fetch_id BIGINT, key BINARY, value BINARY, run STRING",
+    "landing": ", ".join(f"`{c}` {t}" for c, t in LANDING.columns) + ", run STRING",
+    "landing_rejects": "fetch_id BIGINT, reason STRING, run STRING",
+}
+
+
+def ingested(spark: SparkSession, lake: str, name: str) -> DataFrame:
+    """The rows of ``topic``, ``landing`` or ``landing_rejects`` that finished runs wrote."""
+    finished = read_or_empty(spark, f"{lake}/_runs", RUNS_SCHEMA).select("run").distinct()
+    return read_or_empty(spark, f"{lake}/{name}", INGESTED_SCHEMAS[name]).join(finished, "run", "left_semi")
+
+
+def ingest(spark: SparkSession, api: DataFrame, landing_base: DataFrame, lake: str, run_id: str,
+           publish: Callable[[DataFrame], None] | None = None) -> dict:
     """The ingest job: flatten complete fetches, publish them and insert them into landing.
 
     Writes under ``lake``: ``topic/`` (the file form of the topic, with the
     fetch id kept beside each message), ``landing/`` (accepted rows, one
-    partition per run) and ``landing_rejects/``.  Fetches already published
-    by an earlier run are skipped, so a rerun adds nothing.
+    partition per run) and ``landing_rejects/``, and last ``_runs/``, which marks
+    the run as finished.  Fetches of finished runs are skipped, so a rerun adds
+    nothing.  What a stopped run left is not counted: a retry under its id replaces
+    it, and :func:`ingested` never shows it.  A finished run is never rewritten; a
+    further run under its id gets an id of its own.  ``publish`` also sends the
+    messages elsewhere, such as to a broker (at least once: a retry sends them again).
     """
+    run_id = unused_id(read_or_empty(spark, f"{lake}/_runs", RUNS_SCHEMA), "run", run_id)
     profiles = complete_profiles(api)
-    published = read_or_empty(spark, f"{lake}/topic", "fetch_id BIGINT, key BINARY, value BINARY, run STRING")
-    new = profiles.join(published.select("fetch_id"), "fetch_id", "left_anti").cache()
-    messages = new.select("fetch_id", F.lit(None).cast("binary").alias("key"), encode_profile().alias("value"))
-    write_partition(messages, f"{lake}/topic", "run", run_id)
-    landed = read_or_empty(spark, f"{lake}/landing", ", ".join(f"`{c}` {t}" for c, t in LANDING.columns) + ", run STRING")
-    target = landing_base.unionByName(landed.where(F.col("run") != run_id).drop("run"))
+    new = profiles.join(ingested(spark, lake, "topic").select("fetch_id"), "fetch_id", "left_anti").cache()
+    write_partition(_messages(new), f"{lake}/topic", "run", run_id)
+    if publish is not None:
+        publish(_messages(new))
+    target = landing_base.unionByName(ingested(spark, lake, "landing").drop("run"))
     outcomes = landing_outcomes(new, target, narrow_target=True).cache()
     write_partition(landing_rows(outcomes.where("accepted")), f"{lake}/landing", "run", run_id)
     write_partition(outcomes.where(~F.col("accepted")).select("fetch_id", "reason"),
                     f"{lake}/landing_rejects", "run", run_id)
     counts = {r["accepted"]: r["count"] for r in outcomes.groupBy("accepted").count().collect()}
+    finished = spark.createDataFrame([(counts.get(True, 0), counts.get(False, 0))], "landed BIGINT, refused BIGINT")
+    write_partition(finished, f"{lake}/_runs", "run", run_id)
     new.unpersist()
     outcomes.unpersist()
     return {"published": sum(counts.values()), "landed": counts.get(True, 0), "refused": counts.get(False, 0)}

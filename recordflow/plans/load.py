@@ -20,13 +20,15 @@ A second run over the same staging rows inserts nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators.ordering import dense_ordinals
 from recordflow.operators.rules import breaks_length
 from recordflow.operators.unique import first_wins, held_by_target
-from recordflow.session import read_table, scratch_path
+from recordflow.session import cut_lineage, read_table, scratch_path
 from recordflow.sinks.commit import LOADS_SCHEMA, commit_pair, committed
 from recordflow.sinks.parquet import ensure_tables, read_or_empty
 from recordflow.specs import ATTRIBUTE_FIELDS, IDENTITY, IDENTITY_FIELDS, TARGET_TABLES
@@ -77,9 +79,12 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataF
             read_table(spark, root, "user_details"))
 
 
-def split_load(spark: SparkSession, root: str) -> DataFrame:
-    """Each staging row's outcome in the identity and attribute tables."""
-    out = split_load_outcomes(*_inputs(spark, root))
+def split_load(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Load new parents and children into ``lake`` as one commit; return each staging row's outcome."""
+    lake = lake or scratch_path(spark, "split")
+    staged, identity, details = _inputs(spark, root)
+    out = cut_lineage(split_load_outcomes(staged, *_current(identity, details, lake)))
+    _write(out, lake, uuid.uuid4().hex)
     return out.select("id", "parent_outcome", "child_outcome", "detail_id")
 
 
@@ -105,6 +110,23 @@ ATTRIBUTE_SCHEMA = ("id BIGINT, critical_user_id BIGINT, gender STRING, address
                     "dob TIMESTAMP_NTZ, registered TIMESTAMP_NTZ, phone STRING, picture STRING")
 
 
+def _current(identity: DataFrame, details: DataFrame, lake: str) -> tuple[DataFrame, DataFrame]:
+    """The identity and attribute tables with the rows of the committed loads in ``lake``."""
+    spark = identity.sparkSession
+    return (identity.select(*IDENTITY_SCHEMA_COLS).unionByName(
+                committed(spark, lake, "identity", IDENTITY_SCHEMA).drop("load_id")),
+            details.select(*ATTRIBUTE_SCHEMA_COLS).unionByName(
+                committed(spark, lake, "attribute", ATTRIBUTE_SCHEMA).drop("load_id")))
+
+
+def _write(outcomes: DataFrame, lake: str, load_id: str, fail_between: bool = False) -> dict:
+    """Commit the rows that ``outcomes`` inserts."""
+    parents = outcomes.where(F.col("parent_outcome") == "inserted").select("id", *IDENTITY_FIELDS)
+    children = outcomes.where(F.col("child_outcome") == "inserted").select(
+        F.col("detail_id").alias("id"), F.col("id").alias("critical_user_id"), *ATTRIBUTE_FIELDS)
+    return commit_pair(parents, children, lake, load_id, fail_between=fail_between)
+
+
 def run_split_load(staged: DataFrame, identity: DataFrame, details: DataFrame, lake: str,
                    load_id: str, fail_between: bool = False) -> dict:
     """Insert new parents and children as one committed load under ``lake``.
@@ -113,20 +135,12 @@ def run_split_load(staged: DataFrame, identity: DataFrame, details: DataFrame, l
     loads in ``lake`` are added to them, so a rerun inserts nothing.  An
     empty staging table skips the load.
     """
-    spark = staged.sparkSession
-    cur_identity = identity.select(*IDENTITY_SCHEMA_COLS).unionByName(
-        committed(spark, lake, "identity", IDENTITY_SCHEMA).drop("load_id"))
-    cur_details = details.select(*ATTRIBUTE_SCHEMA_COLS).unionByName(
-        committed(spark, lake, "attribute", ATTRIBUTE_SCHEMA).drop("load_id"))
     if staged.isEmpty():
         return {"load_id": load_id, "skipped": True}
-    out = split_load_outcomes(staged, cur_identity, cur_details).cache()
-    parents = out.where(F.col("parent_outcome") == "inserted").select("id", *IDENTITY_FIELDS)
-    children = out.where(F.col("child_outcome") == "inserted").select(
-        F.col("detail_id").alias("id"), F.col("id").alias("critical_user_id"), *ATTRIBUTE_FIELDS)
-    result = commit_pair(parents, children, lake, load_id, fail_between=fail_between)
+    # Stored, so that a lost executor can't number the children anew between the two writes.
+    out = cut_lineage(split_load_outcomes(staged, *_current(identity, details, lake)))
+    result = _write(out, lake, load_id, fail_between)
     result["counts"] = [r.asDict() for r in load_counts_of(out).collect()]
-    out.unpersist()
     return result
 
 

@@ -1,13 +1,15 @@
 """Replay-safe Parquet sinks.
 
-Every micro-batch or load writes only its own partition (``batch_id=N`` or
-``load_id=X``) with dynamic partition overwrite.  Writing the same batch
-again replaces that partition instead of adding to it, which makes the
-at-least-once ``foreachBatch`` delivery exactly-once for the stored rows.
+Every micro-batch or load writes only the folder of its own partition
+(``batch_id=N`` or ``load_id=X``).  Writing the same batch again replaces that
+folder, also when there is nothing to write, which makes the at-least-once
+``foreachBatch`` delivery exactly-once for the stored rows.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,12 @@ from pyspark.sql.types import StructType
 
 def write_partition(df: DataFrame, path: str, column: str, value) -> None:
     """Replace partition ``column=value`` of the Parquet table at ``path`` with ``df``."""
-    (df.withColumn(column, F.lit(value))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column)
-     .parquet(path))
+    df.drop(column).write.mode("overwrite").parquet(partition_path(path, column, value))
+
+
+def partition_path(path: str, column: str, value) -> str:
+    """The folder of a partition; special characters of the value are escaped."""
+    return f"{path}/{column}={quote(str(value), safe=' ')}"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -43,8 +46,9 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | str,
 def write_snapshot(df: DataFrame, path: str, load_id_column: str, load_id: str) -> DataFrame:
     """Write ``df`` as partition ``load_id`` of a snapshot table and read it back."""
     write_partition(df, path, load_id_column, load_id)
-    spark = df.sparkSession
-    return spark.read.parquet(path).where(F.col(load_id_column) == load_id)
+    # The schema is given, so an id such as 007 or 2026-07-01 stays text.
+    stored = df.drop(load_id_column).schema.add(load_id_column, "string")
+    return df.sparkSession.read.schema(stored).parquet(path).where(F.col(load_id_column) == load_id)
 
 
 def ensure_tables(spark: SparkSession, location: str, specs) -> list[str]:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from recordflow.plans import api, layers, load, stream
 from recordflow.sinks.commit import committed
 from recordflow.session import read_table
+from recordflow.sources.topic import MESSAGE_ORDER, parsed_messages
+from recordflow.specs import PROFILE_FIELDS
+from recordflow.streaming.pipeline import keyed_store, keyed_updates
 from tests.compare import normalize
 
 
@@ -116,11 +119,14 @@ def test_unwrapped_record_is_the_first_result(spark):
         assert r.extra == len(doc["results"]) - 1
 
 
-def test_keyed_upsert_replay_leaves_store_unchanged(spark, lake, tmp_path):
+def test_keyed_upsert_replay_leaves_store_unchanged(spark, lake):
     root = _root()
-    a = stream.upsert_keyed_users(spark, root, lake).collect()
-    b = stream.upsert_keyed_users(spark, root, str(tmp_path / "again")).collect()
-    assert normalize(a) == normalize(b)
+    updates = keyed_updates(parsed_messages(read_table(spark, root, "topic_messages")))
+    once = keyed_store(read_table(spark, root, "keyed_users"), updates)
+    columns = [*PROFILE_FIELDS, *MESSAGE_ORDER]
+    once.select(*columns).write.parquet(lake)
+    twice = keyed_store(spark.read.parquet(lake), updates)
+    assert normalize(twice.select(*columns).collect()) == normalize(once.select(*columns).collect())
 
 
 def test_poll_runs_keep_fetches_within_the_limit(spark, lake):
