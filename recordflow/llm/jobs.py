@@ -19,7 +19,7 @@ from recordflow.session import read_table, scratch_path
 
 END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = [5, 2, 1]
-URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("allow", "example.org", "/en/1"),
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
              ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 # Parts of host names that mark unwanted sites.
 UNWANTED_HOSTS = r"(?:^|[.-])(?:adult|casino|bets|pills|spam|ads)(?:[.-]|$)"

@@ -22,6 +22,8 @@ from recordflow.llm import (bpe, embeddings, jaccard, jobs, language, lines, mix
                             urls)
 from recordflow.llm.columns import fold_of
 
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 WORDS = [a + b for a in ("lo", "mi", "ta", "ren", "so", "qua") for b in ("ka", "ner", "vu", "dil", "mon")]
 
 
@@ -185,13 +187,25 @@ def test_url_verdicts_equal_a_row_by_row_version(spark):
         host = rest.split("#")[0].split("?")[0].split("/")[0]
         path = rest[len(host):].split("#")[0].split("?")[0]
         host = "".join(c.lower() if c.isascii() else c for c in host)
-        fits = [r for r in jobs.URL_RULES if f".{host}".endswith(f".{r[1]}") and path.startswith(r[2])]
+        fits = [r for r in URL_RULES if f".{host}".endswith(f".{r[1]}") and path.startswith(r[2])]
         best = max(fits, key=lambda r: len(r[1] + r[2]), default=None)
         verdict = best[0] if best else "block" if url in bad else "allow"
         assert (found[i].host, found[i].path, found[i].rule, found[i].verdict) == (
             host, path, best and best[1] + best[2], verdict)
 
 
+def test_url_rules_give_the_stated_verdicts(spark):
+    assert sorted(jobs.URL_RULES) == sorted(URL_RULES)
+    expected = {  # made-up URLs
+        "https://www.casino-win.example.org/en/14": "block", "https://example.org/en/1": "block",
+        "https://example.org/en/2": "allow", "https://a.example.org/es/7": "block", "https://other.org/en/1": "allow",
+        "https://a.example.com/fr/3": "allow", "https://a.example.com/de/3": "block", "https://a.example.com/en/1": "allow"}
+    pages = spark.createDataFrame(list(enumerate(expected)), "page_id long, url string")
+    listed = spark.createDataFrame([], "listed_url string")
+    found = {r.page_id: r.verdict for r in urls.judge(pages, jobs.URL_RULES, listed).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_rule_counts_equal_a_plain_count(docs):
     labeller = lines.LineLabeller([], np.zeros(0, bool))
     for row in lines.apply_rules(docs, labeller).collect():
