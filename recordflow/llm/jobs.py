@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import bpe, embeddings, jaccard, language, lines, mixing, quality, seekable, toxicity, urls
-from recordflow.llm.columns import fold_of
+from recordflow.llm.columns import fold_of, stored
 from recordflow.session import read_table, scratch_path
 
 END_OF_DOCUMENT = 2
@@ -83,14 +83,15 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Whether the URL rules, and the list of URLs on unwanted sites, let a page pass.
+    """Whether the URL rules, and a list of unwanted URLs, let a page pass.
 
-    No list comes with the tables, so it is made from the pages on hosts whose names
-    mark them as unwanted.
+    The list has the URLs that were seen with a junk page, and those on hosts whose
+    names mark them as unwanted.  All spellings of a listed URL are blocked, whatever
+    page came with them.
     """
-    pages = table(spark, root, "pages").select("page_id", "url")
-    listed = pages.where(urls.host_of(F.col("url")).rlike(UNWANTED_HOSTS)).select(
-        urls.canonical(F.col("url")).alias("listed_url"))
+    pages = table(spark, root, "pages")
+    unwanted = urls.host_of(F.col("url")).rlike(UNWANTED_HOSTS) | urls.is_junk(F.col("html"))
+    listed = stored(pages.where(unwanted).select(urls.canonical(F.col("url")).alias("listed_url")), "listed-urls")
     return urls.judge(pages, URL_RULES, listed)
 
 

@@ -16,6 +16,10 @@ BLOCKS = 1 << 18
 BITS = 6
 # Query parameters that only track visits.
 TRACKING = r"^(?:utm_[^=]*|ref|fbclid|gclid)="
+# Scripts, styles, comments and tags; what is not closed reaches to the end.
+MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
+# The end of a word that closes with a run of symbols, as in ``word###``.
+SYMBOLS = r"(?:[*#$%@]|&(?:amp;)?){3}(?!\S)"
 
 
 def host_of(url: Column) -> Column:
@@ -43,6 +47,13 @@ def canonical(url: Column) -> Column:
     return F.when(host_of(url) != "", joined)
 
 
+def is_junk(html: Column) -> Column:
+    """Whether at least a tenth of the words of a page close with a run of symbols; false for a null page."""
+    text = F.regexp_replace(html, MARKUP, " ")
+    junk, words = F.regexp_count(text, F.lit(SYMBOLS)), F.regexp_count(text, F.lit(r"\S+"))
+    return F.coalesce((junk > 0) & (10 * junk >= words), F.lit(False))
+
+
 def _block_and_bits(url: Column) -> tuple[Column, Column]:
     """The block of a URL in the filter, and the bits that it sets there."""
     block, bits = F.pmod(F.xxhash64(url), F.lit(BLOCKS)), F.lit(0).cast("bigint")

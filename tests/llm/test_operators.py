@@ -206,6 +206,19 @@ def test_url_rules_give_the_stated_verdicts(spark):
     assert [found[i] for i in range(len(expected))] == list(expected.values())
 
 
+def test_other_spellings_of_a_junk_page_are_blocked(spark, tmp_path):
+    # Made-up pages.
+    junk = "<html><script>a<b</script><p>Lo*** mika&amp;&amp;&amp; ta### <b>ren.%%%</b></p>"
+    plain = "<p>Lo mika ta ren, 100% so. A *** line and " + "more words " * 20 + "</p>"
+    rows = [("http://www.mi.example.net/en/7.html?utm_source=x", junk), ("https://mi.example.net/en/7/#top", plain),
+            ("https://mi.example.net/en/7", None), ("https://mi.example.net/en/8", plain), (None, junk),
+            ("https://free-bets.example.net/en/9", plain), ("https://mi.example.net/en/10", "")]
+    spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string").write.parquet(
+        str(tmp_path / "pages.parquet"))
+    found = {r.page_id: r.verdict for r in jobs.url_verdicts(spark, str(tmp_path)).collect()}
+    assert [found[i] for i in range(len(rows))] == ["block", "block", "block", "allow", "allow", "block", "allow"]
+
+
 def test_rule_counts_equal_a_plain_count(docs):
     labeller = lines.LineLabeller([], np.zeros(0, bool))
     for row in lines.apply_rules(docs, labeller).collect():
