@@ -71,15 +71,23 @@ def fold_of(doc_id: str, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int,
-                    keep: Column) -> DataFrame:
-    """At most ``limit`` labelled documents as (doc_id, text, label), in a fixed random order.
+                    keep: Column, each: bool = False) -> DataFrame:
+    """At most ``limit`` labelled documents as (doc_id, text, label), chosen at random but always alike.
+
+    With ``each``, about ``limit`` documents of every label, or all if it has fewer.
 
     ``labels`` holds ``doc_id`` and the column ``label``; rows for which
     ``keep`` is not true, and null labels, are left out.  The chosen ids are
     bounded by ``limit``, which makes them safe to broadcast, so the texts are
     filtered in the scan and never shuffled.
     """
-    chosen = (labels.where(keep & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.max(label).alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    known = (labels.where(keep & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.max(label).alias("label")))
+    if each:
+        # A share of the hashes, so that no task sorts all documents of a frequent label.
+        shares = known.groupBy("label").agg((F.lit(float(limit)) / F.count("*")).alias("share"))
+        drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
+        chosen = known.join(F.broadcast(shares), "label").where(drawn).select("doc_id", "label")
+    else:
+        chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

@@ -1,11 +1,11 @@
 """Language identification with bit-sliced Bloom filters of character trigrams.
 
 Every language has a Bloom filter of the trigrams typical of it.  The filters are
-stored side by side: one array whose entries hold one bit per language, so the
-lookups for a trigram, combined by AND, return the set of all languages that contain
-it.  A text is counted once: for each language the trigrams with its bit set, less
-those that a filter as full as the language's would report by chance.  The language
-with the most is the prediction.
+stored side by side: one array whose entries hold one bit per language, in as many
+words as the languages need, so the lookups for a trigram, combined by AND, return
+the set of all languages that contain it.  A text is counted once: for each language
+the trigrams with its bit set, less those that a filter as full as the language's
+would report by chance.  The language with the most is the prediction.
 """
 
 from __future__ import annotations
@@ -44,18 +44,18 @@ def trigrams(text: str | None) -> np.ndarray:
 
 
 class LanguageFilters:
-    """Bit-sliced Bloom filters of up to 64 languages."""
+    """Bit-sliced Bloom filters of any number of languages."""
 
     def __init__(self, grams: dict[str, np.ndarray]):
-        if len(grams) > 64:
-            raise ValueError("at most 64 languages fit in an entry")
         self.languages = sorted(grams)
-        width = next(t for t in (8, 16, 32, 64) if len(grams) <= t)
-        self.slots = np.zeros(SLOTS, f"u{width // 8}")
-        for number, language in enumerate(self.languages):
+        width = next((t for t in (8, 16, 32) if len(grams) <= t), 64)
+        self.slots = np.zeros((SLOTS, max(1, -(-len(grams) // width))), f"u{width // 8}")
+        # The word of an entry, and the bit in it, that stand for each language.
+        self.bits = [(i // width, self.slots.dtype.type(1 << i % width)) for i in range(len(grams))]
+        for language, (word, bit) in zip(self.languages, self.bits, strict=True):
             for places in self._places(grams[language]):
-                self.slots[places] |= self.slots.dtype.type(1 << number)
-        full = np.array([np.mean(self.slots >> self.slots.dtype.type(i) & 1) for i in range(len(grams))])
+                self.slots[places, word] |= bit
+        full = np.array([np.count_nonzero(self.slots[:, word] & bit) / SLOTS for word, bit in self.bits])
         self.by_chance = full ** len(_MULTIPLIERS)
 
     @staticmethod
@@ -63,7 +63,7 @@ class LanguageFilters:
         return [((grams * m) >> np.uint64(44)).astype(np.int64) for m in _MULTIPLIERS]
 
     def containing(self, grams: np.ndarray) -> np.ndarray:
-        """For each trigram the languages that contain it, one bit each."""
+        """For each trigram the entry of all languages that contain it, one bit each."""
         first, *rest = self._places(grams)
         found = self.slots[first]
         for places in rest:
@@ -76,18 +76,18 @@ class LanguageFilters:
         if not len(grams) or not self.languages:
             return UNKNOWN, 0.0
         found = self.containing(grams)
-        hits = np.array([np.count_nonzero(found & found.dtype.type(1 << i)) for i in range(len(self.languages))])
+        hits = np.array([np.count_nonzero(found[:, word] & bit) for word, bit in self.bits])
         true = np.maximum(0, (hits / len(grams) - self.by_chance) / (1 - self.by_chance))
         best = int(true.argmax())
         return self.languages[best], float(min(true[best], 1.0))
 
 
-def learn_languages(docs: DataFrame, keep: Column, limit: int = 20_000, least: int = 5,
+def learn_languages(docs: DataFrame, keep: Column, limit: int = 5_000, least: int = 5,
                     typical: float = 0.25) -> LanguageFilters:
     """Learn the filters from ``docs`` (``doc_id``, ``text``, ``lang``).
 
-    At most ``limit`` documents for which ``keep`` is true and ``lang`` is not null
-    are used.  A trigram goes into the filter of a language that has it ``least``
+    About ``limit`` documents of each language, or all if it has fewer, are used, of
+    those for which ``keep`` is true.  A trigram goes into the filter of a language that has it ``least``
     times, at a rate of at least ``typical`` times the highest rate of any language.
     """
     def count(batches):
@@ -100,7 +100,7 @@ def learn_languages(docs: DataFrame, keep: Column, limit: int = 20_000, least: i
                 yield batch_of({"lang": "string", "gram": "bigint", "times": "bigint"},
                                [pa.array([language] * len(grams), pa.string()), grams.astype(np.int64), times])
 
-    sample = labelled_sample(docs, docs.select("doc_id", "lang"), "lang", limit, keep)
+    sample = labelled_sample(docs, docs.select("doc_id", "lang"), "lang", limit, keep, each=True)
     counts = (sample.mapInArrow(count, "lang string, gram bigint, times bigint")
               .groupBy("lang", "gram").agg(F.sum("times").alias("times")))
     rate = F.col("times") / F.sum("times").over(Window.partitionBy("lang"))

@@ -252,6 +252,19 @@ def test_learned_scores_hold_on_held_out_documents(spark, large_root):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_many_and_rare_languages_are_told_apart(spark):
+    # Made-up languages, each with its own letters.
+    rng = random.Random(8)
+    def words(i: int) -> str:
+        return " ".join("".join(chr(0x4E00 + 8 * i + rng.randrange(4)) for _ in range(4)) for _ in range(60))
+    rows = [(words(i), f"l{i:03}") for i in range(150) for _ in range(3)] + [(words(150), "l150") for _ in range(3_000)]
+    docs = spark.createDataFrame([(n, *r) for n, r in enumerate(rows)], "doc_id long, text string, lang string")
+    filters = language.learn_languages(docs, F.lit(True), limit=100)
+    assert [filters.predict(words(i))[0] for i in range(151)] == [f"l{i:03}" for i in range(151)]
+    few = docs.where("lang in ('l003', 'l150')")
+    assert language.learn_languages(few, F.lit(True), limit=100).predict(words(3))[0] == "l003"
+
+
 def test_line_labels_separate_good_and_bad_documents(spark, large_root):
     docs, labels = jobs.table(spark, large_root, "documents"), jobs.table(spark, large_root, "labels")
     learned = lines.learn_lines(docs, labels, fold_of("doc_id", 5) != 0)
