@@ -1,6 +1,7 @@
 """Toxicity scores by weak supervision.
 
-1. **Voters.**  Terms (words and word beginnings) that occur far more often in toxic
+1. **Voters.**  Terms (words and word beginnings, and in scripts without spaces all
+   short runs of characters) that occur far more often in toxic
    than in other labelled documents are grouped by their first letters; each group is
    a lexicon voter.  Pattern voters look at shouting, exclamation marks and the like.
    A voter fires or abstains.
@@ -30,14 +31,30 @@ PATTERNS = {
     "question and exclamation": re.compile(r"\?!|!\?"),
 }
 SHORTEST, LONGEST = 3, 7
+# Letters and marks of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
+UNSPACED = re.compile("[\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ecf\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
+                      "\u3005-\u3007\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+")
+LONGEST_PART = 5
+# Tokens up to this length are remembered, and so many terms are counted before they are passed on.
+LONGEST_SEEN, MOST_COUNTED = 64, 500_000
 MOST_TERMS, MOST_VOTERS = 3_000, 60
 # A term is toxic in at least half of its documents, and not by chance among millions of terms.
 LEAST_RATE, LEAST_SURPRISE = 0.5, 15.0
 
 
 def terms_of(token: str) -> set[str]:
-    """The words in a token, each marked as whole, and their beginnings."""
+    """The words in a token, each marked as whole, and their beginnings.
+
+    Of a run in a script without spaces, the terms are its parts of up to five
+    characters at every position.
+    """
     found = set()
+    if not token.isascii():
+        for run in UNSPACED.findall(token):
+            for n in range(1, LONGEST_PART + 1):
+                found.update(run[i:i + n] for i in range(len(run) - n + 1))
+        token = UNSPACED.sub(" ", token)
     for word in re.findall(r"\w+", token):
         found.add(f"={word}")
         found.update(word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1))
@@ -57,9 +74,11 @@ class Features:
         for token in set(text.lower().split()):
             known = seen.get(token)
             if known is None:
-                if len(seen) >= 400_000:
-                    seen.clear()
-                known = seen[token] = tuple(self.numbers[t] for t in terms_of(token) if t in self.numbers)
+                known = tuple(self.numbers[t] for t in terms_of(token) if t in self.numbers)
+                if len(token) <= LONGEST_SEEN:
+                    if len(seen) >= 400_000:
+                        seen.clear()
+                    seen[token] = known
             if known:
                 found.update(known)
         first = len(self.numbers)
@@ -165,14 +184,20 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, keep: Column, limit: int
     """
     sample = stored(labelled_sample(docs, labels, "toxic", limit, keep), "toxicity-sample")
 
+    def counted(times: dict[str, list[int]]):
+        return batch_of({"term": "string", "clean": "bigint", "toxic": "bigint"},
+                        [list(times), [t[0] for t in times.values()], [t[1] for t in times.values()]])
+
     def count(batches):
         for batch in batches:
             times: dict[str, list[int]] = {}
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
                 for term in set().union(*map(terms_of, set((text or "").lower().split()))):
                     times.setdefault(term, [0, 0])[toxic > 0] += 1
-            yield batch_of({"term": "string", "clean": "bigint", "toxic": "bigint"},
-                           [list(times), [t[0] for t in times.values()], [t[1] for t in times.values()]])
+                if len(times) >= MOST_COUNTED:
+                    yield counted(times)
+                    times = {}
+            yield counted(times)
 
     share = sample.agg(F.avg((F.col("label") > 0).cast("double"))).first()[0] or 0.0
     share = min(max(share, 1e-6), 1 - 1e-6)

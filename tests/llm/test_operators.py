@@ -265,6 +265,18 @@ def test_many_and_rare_languages_are_told_apart(spark):
     assert language.learn_languages(few, F.lit(True), limit=100).predict(words(3))[0] == "l003"
 
 
+def test_toxic_words_are_found_in_scripts_without_spaces(spark):
+    # Made-up texts: one arbitrary harmless word stands for a toxic one.
+    rng = random.Random(9)
+    for letters, word in (("天地人山水火木金土日月星", "石头"), ("กขคงจชซญดตถท", "ส้มโอ"), ("あいうえおかきくけこ", "りんご")):
+        def run(n: int) -> str:
+            return "".join(rng.choice(letters) for _ in range(n))
+        rows = [(i, run(20) + (word if i % 4 == 0 else "") + run(20), int(i % 4 == 0)) for i in range(240)]
+        table = spark.createDataFrame(rows, "doc_id long, text string, toxic int").coalesce(2)
+        model = toxicity.learn_toxicity(table.drop("toxic"), table.drop("text"), F.lit(True))
+        assert all(model.score(run(15) + word + run(15)) > 0.5 > model.score(run(30)) for _ in range(20))
+
+
 def test_line_labels_separate_good_and_bad_documents(spark, large_root):
     docs, labels = jobs.table(spark, large_root, "documents"), jobs.table(spark, large_root, "labels")
     learned = lines.learn_lines(docs, labels, fold_of("doc_id", 5) != 0)
