@@ -35,15 +35,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the least id of every group of similar documents.
-
-    Of rows with equal id and text one stays.  Rows without an id stay.
-    """
-    groups = jaccard.similar_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = (docs.join(first, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
-            .dropDuplicates(["doc_id", "_text"]).select(docs.columns))
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """One document of every group of similar documents."""
+    return jaccard.one_of_each(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -134,21 +134,21 @@ def _exact(tile: pa.Table) -> pa.Table:
     return _links(tile.column("set").to_pylist(), hang_together(tile.column("n").to_numpy(), words, sets))
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
-    """Groups of documents connected by links of similarity 0.8 or more.
+def digest(found: np.ndarray) -> bytes | None:
+    """The digest that identifies a set; null for an empty one."""
+    return xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns one
-    row per input row: ``doc_id``, ``n_shingles`` (size of its set) and
-    ``component_id`` (the least ``doc_id`` reachable by links, itself included).
 
-    A null, empty or blank text has no n-grams and is linked with nothing.
-    Repeated rows and equal texts are linked.  A row with a null id is kept and
-    linked with its copies; a text that has no other id is compared with no other text.
+def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` with their sets, and the group of each set.
+
+    A group has its least digest as ``root`` and its least id, null if it has none, as
+    ``component_id``.
     """
     def sketch(texts: list) -> tuple:
         found = [shingles(t) for t in texts]
         return ([len(s) for s in found],
-                [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in found],
+                [digest(s) for s in found],
                 [band_keys(s) if len(s) else None for s in found],
                 [bitmap(s, BITS).tobytes() if len(s) else None for s in found])
 
@@ -169,14 +169,19 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     groups = stored(components(grouped.applyInArrow(_candidates, "a binary, b binary")), "groups")
 
     def whole(texts: list) -> tuple:
-        sets = [shingles(t).tobytes() for t in texts]
-        return sets, [xxhash.xxh3_128_digest(s) for s in sets]
+        sets = [shingles(t) for t in texts]
+        return [s.tobytes() for s in sets], [digest(s) for s in sets]
 
     chosen = classes.join(groups, F.col("set") == F.col("node")).select(
         F.col("first_id").alias("doc_id"), "set", "n", "root")
-    texts = add_columns(docs.select("doc_id", "text").join(chosen, "doc_id"), {"shingles": "binary", "digest": "binary"}, whole)
+    new = {"shingles": "binary", "digest": "binary"}
+    texts = add_columns(docs.select("doc_id", "text").join(chosen, "doc_id"), new, whole)
     # An id may also stand on rows with other texts.
-    texts = stored(texts.where("digest = set").select("root", "set", "n", "shingles"), "sets")
+    texts = texts.where("digest = set").select("root", "set", "n", "shingles")
+    # Sets that only rows without an id have are found by their digests.
+    unnamed = add_columns(docs.where("doc_id is null").select("text"), new, whole).join(
+        chosen.where("doc_id is null").drop("doc_id"), F.col("digest") == F.col("set")).dropDuplicates(["set"])
+    texts = stored(texts.unionByName(unnamed.select("root", "set", "n", "shingles")), "sets")
     weighed = texts.withColumn("weight", F.col("n") + TILE_SHINGLES // TILE_SETS)
     tiles = in_tiles(weighed, ["root"], "set", "weight", TILE_SHINGLES)
     linked = components(tiles.groupBy("root", "low", "high").applyInArrow(_exact, "a binary, b binary"))
@@ -185,6 +190,42 @@ def similar_groups(docs: DataFrame) -> DataFrame:
              .select("set", "first_id", F.coalesce("root", "set").alias("root")))
     named = stored(named, "named")
     least = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = stored(named.join(dealt_out(least), "root").select("set", "component_id"), "found")
-    return rows.select("doc_id", F.col("n").alias("n_shingles"), "set").join(found, "set", "left").select(
+    return rows, stored(named.join(dealt_out(least), "root").select("set", "root", "component_id"), "found")
+
+
+def _with_groups(rows: DataFrame, found: DataFrame) -> DataFrame:
+    return rows.select("doc_id", F.col("n").alias("n_shingles"), "set").join(
+        found.select("set", "component_id"), "set", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def similar_groups(docs: DataFrame) -> DataFrame:
+    """Groups of documents connected by links of similarity 0.8 or more.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns one
+    row per input row: ``doc_id``, ``n_shingles`` (size of its set) and
+    ``component_id`` (the least ``doc_id`` reachable by links, itself included).
+
+    A null, empty or blank text has no n-grams and is linked with nothing.
+    Repeated rows and equal texts are linked.  Rows with a null id are linked like
+    others; the ``component_id`` of a group without any id is null.
+    """
+    return _with_groups(*_grouped(docs))
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The document with the least id of every group of similar documents.
+
+    Of rows with equal id and text one stays, and of a group without any id one row.
+    Blank texts are similar to nothing, so all that have no id stay.
+    """
+    rows, found = _grouped(docs)
+    first = _with_groups(rows, found).where("doc_id = component_id").select("doc_id").distinct()
+    named = (docs.join(first, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
+             .dropDuplicates(["doc_id", "_text"]).select(docs.columns))
+    unnamed = add_columns(docs.where("doc_id is null"), {"_set": "binary"},
+                          lambda texts: ([digest(shingles(t)) for t in texts],))
+    roots = found.where("component_id is null and set = root").select(F.col("set").alias("_set"))
+    least = F.min_by(F.struct(*docs.columns), F.struct("text", F.xxhash64(*docs.columns)))
+    single = unnamed.join(roots, "_set", "left_semi").groupBy("_set").agg(least.alias("row")).select("row.*")
+    return named.unionByName(single).unionByName(unnamed.where("_set is null").select(docs.columns))

@@ -70,6 +70,19 @@ def test_jaccard_keeps_groups_in_small_tiles(docs, monkeypatch):
     assert {r.doc_id: r.component_id for r in jaccard.similar_groups(docs).collect()} == whole
 
 
+def test_one_document_of_each_group_stays_without_ids(spark):
+    rng = random.Random(6)
+    a, b, c, d = (text_of(rng, 100) for _ in range(4))
+    rows = [(None, a), (None, a), (None, a + " one"), (None, a + " two"), (None, b), (None, b), (7, c), (None, c + " one"),
+            (None, c), (9, c + " two"), (None, d), (8, None), (None, " ")]
+    docs = spark.createDataFrame([(*r, "src") for r in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    found = [(r.doc_id, (r.text or "")[:len(a) // 2]) for r in kept.collect()]
+    assert sorted(found, key=str) == sorted(
+        [(i, t[:len(a) // 2]) for i, t in ((None, a), (None, b), (7, c), (None, d), (8, ""), (None, " "))], key=str)
+
+
 def test_bpe_equals_the_public_encoder_and_decodes():
     with open(jobs.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = bpe.read_ranks(file.read())
