@@ -50,7 +50,7 @@ def terms_of(token: str) -> set[str]:
     characters at every position.
     """
     found = set()
-    if not token.isascii():
+    if not token.isascii() and max(token) >= "\u0e01":  # the first of these letters
         for run in UNSPACED.findall(token):
             for n in range(1, LONGEST_PART + 1):
                 found.update(run[i:i + n] for i in range(len(run) - n + 1))
