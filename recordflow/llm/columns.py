@@ -54,6 +54,30 @@ def add_columns(df: DataFrame, new: dict[str, str], compute: Callable[[list], Se
     return df.mapInArrow(run, StructType([*fields, *added.fields]))
 
 
+def with_computed(df: DataFrame, new: dict[str, str], compute: Callable[[list], Sequence],
+                  source: str = "text") -> DataFrame:
+    """Like :func:`add_columns`, but only ``source`` goes to Python and only ``new`` comes back."""
+    struct = StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in new.items()))
+
+    def run(values: pa.Array) -> pa.Array:
+        made = batch_of(new, compute(values.to_pylist()))
+        return pa.StructArray.from_arrays(made.columns, names=list(new))
+
+    # Called nondeterministic, so that a filter on a new column doesn't compute it a second time.
+    computed = F.arrow_udf(run, struct).asNondeterministic()
+    packed = fresh_name(df.columns)
+    kept = [c for c in df.columns if c not in new]
+    return df.withColumn(packed, computed(F.col(source))).select(
+        *(F.col(f"`{c}`") for c in kept), *(F.col(f"`{packed}`.`{n}`").alias(n) for n in new))
+
+
+def fresh_name(taken: Sequence[str], name: str = "_new") -> str:
+    """``name``, or a longer name if ``taken`` has it already in any letter case."""
+    while name.lower() in {t.lower() for t in taken}:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
 

@@ -13,11 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import bpe, embeddings, jaccard, language, lines, mixing, quality, seekable, toxicity, urls
+from recordflow.llm import (bpe, embeddings, jaccard, language, lines, mixing, quality, seekable, token_counts,
+                            toxicity, urls, whitening)
 from recordflow.llm.columns import fold_of, stored
 from recordflow.session import read_table, scratch_path
 
 END_OF_DOCUMENT = 2
+CONTEXT_TOKENS = 4096
 SOURCE_WEIGHTS = [5, 2, 1]
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
              ("allow", "com", "/fr/"), ("block", "com", "/de/")]
@@ -105,3 +107,14 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate vectors within each label, and which one of a group to keep."""
     return embeddings.near_vectors(table(spark, root, "embeddings"))
+
+
+def document_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it exceeds the context of a model."""
+    return token_counts.count_tokens(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"),
+                                     CONTEXT_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    return whitening.whiten(table(spark, root, "embeddings"))
