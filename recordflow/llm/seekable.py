@@ -40,6 +40,8 @@ SKIPPABLE_MAGIC, SEEKABLE_MAGIC, HAS_CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("null_id", "u1"), ("n_tokens", "<u8")])
 FRAME_BYTES = 1 << 20
 LONGEST_FRAME = 1 << 28
+# Encoded words that a worker keeps in memory, at about 200 bytes each.
+REMEMBERED_WORDS = 1_200_000
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
@@ -124,14 +126,15 @@ class TokenFile:
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> UnitEncoder:
+def _encoder(tokenizer_json: str, remembered: int) -> UnitEncoder:
     """The encoder of a worker process, kept between its tasks."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return UnitEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+    return UnitEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, remembered)
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> list[dict]:
+def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
+                 remembered: int = REMEMBERED_WORDS) -> list[dict]:
     """Write the token ids of ``docs`` (``doc_id``, ``text``) as token files in ``folder``.
 
     Every text is encoded with the byte-level tokenizer in ``tokenizer_file``
@@ -141,6 +144,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
     columns are ignored.  Returns one record per file, in order: ``path``,
     ``first`` (ids in the files before it), ``n_docs`` and ``n_tokens``.
 
+    ``remembered`` bounds the encoded words that each worker keeps in memory: more words
+    take less time and more memory.
+
     ``folder`` must be shared by all executors.  A file appears under its name
     only when it is complete, and a task that runs again writes the same bytes.
     """
@@ -148,7 +154,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
         tokenizer_json = file.read()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, encode = TaskContext.get(), _encoder(tokenizer_json)
+        task, encode = TaskContext.get(), _encoder(tokenizer_json, remembered)
         store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         path, end = f"{root}/part-{task.partitionId():06d}.tokens.zst", struct.pack("<I", end_id)
