@@ -31,32 +31,13 @@ def batch_of(new: dict[str, str], columns: Sequence) -> pa.RecordBatch:
 
 
 def add_columns(df: DataFrame, new: dict[str, str], compute: Callable[[list], Sequence],
-                text: str = "text") -> DataFrame:
-    """Add the columns ``new`` (name: Spark type), computed from the column ``text``.
+                source: str = "text") -> DataFrame:
+    """Add the columns ``new`` (name: Spark type), computed from the column ``source``.
 
-    ``compute`` takes a list of texts (``None`` for null) and returns one
-    sequence per new column.  All other columns pass through; one that has the
-    name of a new column is replaced.
+    ``compute`` takes a list of values (``None`` for null) and returns one sequence per
+    new column.  Only ``source`` goes to Python and only ``new`` comes back.  All other
+    columns stay; one that has the name of a new column is replaced.
     """
-    df = df.drop(*new)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = batch_of(new, compute(batch.column(text).to_pylist()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, *made.columns],
-                                             names=[*batch.schema.names, *new])
-
-    added = StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in new.items()))
-    # Columns computed in Python may hold nulls whatever the input schema says.
-    fields = StructType.fromJson(df.schema.jsonValue()).fields
-    for field in fields:
-        field.nullable = True
-    return df.mapInArrow(run, StructType([*fields, *added.fields]))
-
-
-def with_computed(df: DataFrame, new: dict[str, str], compute: Callable[[list], Sequence],
-                  source: str = "text") -> DataFrame:
-    """Like :func:`add_columns`, but only ``source`` goes to Python and only ``new`` comes back."""
     struct = StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in new.items()))
 
     def run(values: pa.Array) -> pa.Array:
@@ -66,7 +47,8 @@ def with_computed(df: DataFrame, new: dict[str, str], compute: Callable[[list],
     # Called nondeterministic, so that a filter on a new column doesn't compute it a second time.
     computed = F.arrow_udf(run, struct).asNondeterministic()
     packed = fresh_name(df.columns)
-    kept = [c for c in df.columns if c not in new]
+    replaced = {n.lower() for n in new}
+    kept = [c for c in df.columns if c.lower() not in replaced]
     return df.withColumn(packed, computed(F.col(source))).select(
         *(F.col(f"`{c}`") for c in kept), *(F.col(f"`{packed}`.`{n}`").alias(n) for n in new))
 

@@ -6,38 +6,35 @@ components or the rows of one key in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from recordflow.llm.columns import stored
-
-
-def dealt_out(df: DataFrame) -> DataFrame:
-    """``df`` dealt evenly over the shuffle partitions.
-
-    A join of freshly aggregated rows keeps their partitioning, and then Spark can't
-    split a partition with a frequent key; after this it can.
-    """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+from recordflow.operators.skew import dealt_out
 
 
 def components(links: DataFrame) -> DataFrame:
     """The connected components of ``links`` (``a``, ``b``) as (``node``, ``root``).
 
     ``root`` is the least node of the component; nodes without links are absent.
-    Every round joins all neighbours of a node, and the node, to the least of
-    them, until each component is a star around its least node.  The minima are
-    combined before they are shuffled, and every round is stored.
+    Every round has two steps.  First each node hands its larger neighbours to the least
+    node among itself and its neighbours; then it hands its smaller neighbours, and itself,
+    to the least of them.  Each link is replaced by one link, so their number never grows,
+    until each component is a star around its least node.  The minima are combined before
+    they are shuffled, and every round is stored.
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
     while True:
-        both = links.select("a", "b").union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        met = both.join(dealt_out(least), "a")
-        moved = F.col("m") < F.least("a", "b")
-        joined = (met.select(F.col("b").alias("a"), F.col("m").alias("b"), moved.alias("moved"))
-                  .union(least.select("a", "m", F.lit(False))).where("a <> b"))
+        # The larger node of a link is ``a``.
+        both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("b"), F.least("a", "m").alias("m"))
+        handed = links.join(dealt_out(least), "b").select("a", F.col("m").alias("b"), (F.col("m") < F.col("b")).alias("moved"))
+        handed = stored(handed.groupBy("a", "b").agg(F.max("moved").alias("moved")), "larger-links")
+        least = handed.groupBy("a").agg(F.min("b").alias("m"))
+        met = handed.join(dealt_out(least), "a")
+        joined = met.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"), F.lit(True).alias("moved")).union(
+            met.where("b = m").select("a", "b", "moved"))
         links = stored(joined.groupBy("a", "b").agg(F.max("moved").alias("moved")), "links")
         if links.where("moved").isEmpty():
             roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -49,10 +46,9 @@ def in_tiles(rows: DataFrame, keys: list[str], member: str, weight: str, most: i
 
     Keys with a single row are left out.  The rows of a key are dealt into parts
     of about ``most`` total ``weight`` by a hash of ``member``; a tile holds two
-    parts, or one if the key has no more.  Adds ``part``, ``low`` and ``high``:
-    group by the keys, ``low`` and ``high``; two rows of different parts meet in
-    one tile, and rows of the same part are compared in the tile where ``low``
-    equals ``high``.
+    parts, or one if the key has no more.  Adds ``part``, ``low`` and ``high``; two
+    rows of different parts meet in one tile, and rows of the same part are compared
+    in the tile where ``low`` equals ``high``.
     """
     totals = (rows.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(weight).alias("w")).where("n > 1")
               .select(*keys, F.ceil(F.col("w") / most).alias("parts")))
@@ -61,3 +57,11 @@ def in_tiles(rows: DataFrame, keys: list[str], member: str, weight: str, most: i
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
             .drop("other", "parts"))
+
+
+def by_tile(tiles: DataFrame, keys: list[str]) -> GroupedData:
+    """The tiles of :func:`in_tiles` as groups, those of one key in different tasks.
+
+    Without its own shuffle, a group by the tile would stay where the join by key left it.
+    """
+    return tiles.repartition(*keys, "low", "high").groupBy(*keys, "low", "high")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.columns import batch_of, stored
-from recordflow.llm.components import components, in_tiles
+from recordflow.llm.components import by_tile, components, in_tiles
 
 TABLES, PROJECTIONS, STEP = 50, 20, 2.5
 TILE = 1_000
@@ -140,7 +140,7 @@ def near_vectors(vectors: DataFrame, limit: float = 0.93) -> DataFrame:
     buckets = buckets.withColumn("one", F.lit(1))
     tiles = in_tiles(buckets, ["label", "size", "table", "key"], "node", "one", TILE)
     tiles = tiles.join(keyed.select("label", "node", "unit", "keys", "copies"), ["label", "node"])
-    links = stored(tiles.groupBy("label", "size", "table", "key", "low", "high").applyInArrow(
+    links = stored(by_tile(tiles, ["label", "size", "table", "key"]).applyInArrow(
         _linked(limit), "a bigint, b bigint, links bigint"), "vector-links")
     counts = links.groupBy("a").agg(F.sum("links").alias("others"))
     found = (distinct.join(counts, F.col("node") == F.col("a"), "left").drop("a")

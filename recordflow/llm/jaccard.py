@@ -28,8 +28,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.columns import add_columns, batch_of, stored
-from recordflow.llm.components import components, dealt_out, in_tiles
+from recordflow.llm.columns import add_columns, batch_of, fresh_name, stored
+from recordflow.llm.components import by_tile, components, in_tiles
+from recordflow.operators.skew import dealt_out
 
 WORDS = 5
 BANDS, ROWS = 40, 5
@@ -89,28 +90,33 @@ def hang_together(sizes: np.ndarray, bitmaps: np.ndarray, sets: list[np.ndarray]
     Without ``sets``, two sets are linked when their bitmaps allow a similarity of
     0.8; with them, when the sets have it.
     """
-    roots = np.arange(len(sizes))
-    for i in range(1, len(sizes)):
-        needed = 4 * (sizes[i] + sizes[:i])  # 9 times the least overlap for 0.8
-        near = np.flatnonzero(9 * np.minimum(sizes[i], sizes[:i]) >= needed)
-        mine, theirs = bitmaps[i], bitmaps[near]
+    def joined_to(i: int, others: np.ndarray) -> set[int]:
+        """The groups that set ``i`` is linked to by one of the sets ``others``."""
+        needed = 4 * (sizes[i] + sizes[others])  # 9 times the least overlap for 0.8
+        likely = 9 * np.minimum(sizes[i], sizes[others]) >= needed
+        others, needed = others[likely], needed[likely]
+        mine, theirs = bitmaps[i], bitmaps[others]
         bound = np.minimum(sizes[i] - np.bitwise_count(mine & ~theirs).sum(axis=1, dtype=np.int64),
-                           sizes[near] - np.bitwise_count(theirs & ~mine).sum(axis=1, dtype=np.int64))
-        allowed = 9 * bound >= needed[near]
-        near, bound = near[allowed], bound[allowed]
+                           sizes[others] - np.bitwise_count(theirs & ~mine).sum(axis=1, dtype=np.int64))
+        allowed = 9 * bound >= needed
         if sets is None:
-            joined = np.unique(roots[near])
-        else:
-            joined = []
-            for j in near[np.argsort(-bound, kind="stable")]:
-                if roots[j] not in joined:
-                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 9 * both >= needed[j]:
-                        joined.append(roots[j])
-        if len(joined):
-            first = min(joined)
-            roots[np.isin(roots, joined)] = first
-            roots[i] = first
+            return set(roots[others[allowed]].tolist())
+        found: set[int] = set()
+        for at in np.flatnonzero(allowed)[np.argsort(-bound[allowed], kind="stable")]:
+            root = int(roots[others[at]])
+            if root not in found and 9 * len(np.intersect1d(
+                    sets[i], sets[others[at]], assume_unique=True)) >= needed[at]:
+                found.add(root)
+        return found
+
+    roots = np.arange(len(sizes))
+    for i in range(1, len(sizes)):
+        # One set of each group comes first; a group that it links needs no more comparisons.
+        first = roots[:i] == np.arange(i)
+        joined = joined_to(i, np.flatnonzero(first))
+        joined |= joined_to(i, np.flatnonzero(~first & ~np.isin(roots[:i], list(joined))))
+        if joined:
+            roots[np.isin(roots, list(joined))] = roots[i] = min(joined)
     return roots
 
 
@@ -158,15 +164,15 @@ def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "keys", "bits")))
     classes = stored(classes, "classes")
 
-    keyed = classes.select("set", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
     # A band spans sizes up to 1/0.8 times its least; each class joins its own band and the one below.
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(1.25)))
-    members = (stored(keyed.join(dealt_out(shared), "key"), "members").join(classes.select("set", "n", "bits"), "set")
-               .withColumn("band", F.explode(F.array(band, band - 1))).withColumn("one", F.lit(1)))
-    tiles = in_tiles(members, ["key", "band"], "set", "one", TILE_SETS)
-    grouped = tiles.select("key", "band", "low", "high", "set", "n", "bits").groupBy("key", "band", "low", "high")
-    groups = stored(components(grouped.applyInArrow(_candidates, "a binary, b binary")), "groups")
+    keyed = classes.select("set", band.alias("band"), F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("times")).where("times > 1").select("key")
+    members = (stored(keyed.join(dealt_out(shared), "key"), "members")
+               .withColumn("band", F.explode(F.array("band", F.col("band") - 1))).withColumn("one", F.lit(1)))
+    tiles = in_tiles(members, ["key", "band"], "set", "one", TILE_SETS).select("key", "band", "low", "high", "set")
+    tiles = by_tile(tiles.join(classes.select("set", "n", "bits"), "set"), ["key", "band"])
+    groups = stored(components(tiles.applyInArrow(_candidates, "a binary, b binary")), "groups")
 
     def whole(texts: list) -> tuple:
         sets = [shingles(t) for t in texts]
@@ -184,7 +190,7 @@ def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts = stored(texts.unionByName(unnamed.select("root", "set", "n", "shingles")), "sets")
     weighed = texts.withColumn("weight", F.col("n") + TILE_SHINGLES // TILE_SETS)
     tiles = in_tiles(weighed, ["root"], "set", "weight", TILE_SHINGLES)
-    linked = components(tiles.groupBy("root", "low", "high").applyInArrow(_exact, "a binary, b binary"))
+    linked = components(by_tile(tiles, ["root"]).applyInArrow(_exact, "a binary, b binary"))
 
     named = (classes.select("set", "first_id").join(linked, F.col("set") == F.col("node"), "left")
              .select("set", "first_id", F.coalesce("root", "set").alias("root")))
@@ -220,12 +226,20 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Blank texts are similar to nothing, so all that have no id stay.
     """
     rows, found = _grouped(docs)
-    first = _with_groups(rows, found).where("doc_id = component_id").select("doc_id").distinct()
-    named = (docs.join(first, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
-             .dropDuplicates(["doc_id", "_text"]).select(docs.columns))
-    unnamed = add_columns(docs.where("doc_id is null"), {"_set": "binary"},
+    first = stored(_with_groups(rows, found).where("doc_id = component_id").groupBy("doc_id").agg(
+        F.count("*").alias("times")), "first-of-each")
+    named = docs.join(first, "doc_id", "left_semi")
+    repeated = first.where("times > 1").select("doc_id")
+    if not repeated.isEmpty():  # only these rows are shuffled to find equal ones
+        by_text = fresh_name(docs.columns)
+        once = (docs.join(repeated, "doc_id", "left_semi").withColumn(by_text, F.sha2("text", 256))
+                .dropDuplicates(["doc_id", by_text]))
+        named = named.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
+    by_set = fresh_name(docs.columns, "set")
+    unnamed = add_columns(docs.where("doc_id is null"), {by_set: "binary"},
                           lambda texts: ([digest(shingles(t)) for t in texts],))
-    roots = found.where("component_id is null and set = root").select(F.col("set").alias("_set"))
+    roots = found.where("component_id is null and set = root").select(F.col("set").alias(by_set))
     least = F.min_by(F.struct(*docs.columns), F.struct("text", F.xxhash64(*docs.columns)))
-    single = unnamed.join(roots, "_set", "left_semi").groupBy("_set").agg(least.alias("row")).select("row.*")
-    return named.unionByName(single).unionByName(unnamed.where("_set is null").select(docs.columns))
+    single = unnamed.join(roots, by_set, "left_semi").groupBy(by_set).agg(least.alias("row")).select("row.*")
+    return named.select(docs.columns).unionByName(single).unionByName(
+        unnamed.where(F.col(by_set).isNull()).select(docs.columns))

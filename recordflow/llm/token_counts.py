@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from recordflow.llm.columns import with_computed
+from recordflow.llm.columns import add_columns
 
 NORMAL_PIECE, USER_PIECE, UNUSED_PIECE = 1, 4, 5
 SPACE = "▁"  # stands for a space in the pieces
@@ -128,6 +128,6 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int, remembered: int =
         counter = _counter(ranks, remembered)
         return ([counter(t) for t in texts],)
 
-    counted = with_computed(docs.select("doc_id", "text"), {"n_tokens": "bigint"}, count)
+    counted = add_columns(docs.select("doc_id", "text"), {"n_tokens": "bigint"}, count)
     return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
                           "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.columns import batch_of, stored, with_computed
+from recordflow.llm.columns import add_columns, batch_of, stored
 
 STEPS, OFFSET = 64, 1_000_000
 LARGEST = 2.0**30  # of an entry, so that whole numbers and their sums stay exact
@@ -161,7 +161,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS, weigh_copies: bool
         found = [whole_numbers(v) for v in values]
         return found, [None if x is None else hashlib.sha256(x.tobytes()).digest() for x in found]
 
-    rows = stored(with_computed(vectors.select("vec_id", "embedding"), {"x": "array<bigint>", "key": "binary"},
+    rows = stored(add_columns(vectors.select("vec_id", "embedding"), {"x": "array<bigint>", "key": "binary"},
                                 steps, "embedding").where("x is not null").select("vec_id", "key", "x"), "steps")
     weight = F.count("*") if weigh_copies else F.lit(1).cast("bigint")
     distinct = stored(rows.groupBy("key").agg(F.first("x").alias("x"), weight.alias("weight"))
@@ -177,7 +177,7 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS, weigh_copies: bool
                 deviations[i], made[i] = deviation, whitened
         return deviations, made
 
-    whitened = stored(with_computed(distinct, {"deviation": "bigint", "whitened": "array<double>"}, project, "x")
+    whitened = stored(add_columns(distinct, {"deviation": "bigint", "whitened": "array<double>"}, project, "x")
                       .drop("x"), "whitened")
     errors = identity_errors(whitened, spaces)
     facts = vectors.sparkSession.createDataFrame(

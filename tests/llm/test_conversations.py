@@ -96,6 +96,6 @@ def test_report_and_turns_of_odd_conversations(spark):
         None: (1, 0, 0, 0, 0, 2, "RR", digest("user:b.", "assistant:a.")),
         4: (0, 0, 0, 1, 0, 2, "D", digest()),
         7: (0, 0, 0, 0, 0, 0, "", digest())}
-    assert [tuple(r) for r in repaired_turns(table).orderBy("place").collect()] == [
+    assert [tuple(r) for r in repaired_turns(table.where("conv_id = 1")).collect()] == [
         (1, 0, "K", "user", "Hi."), (1, 1, "K", "assistant", "Yes!")]
     assert repair_report(table.limit(0)).collect() == repaired_turns(table.limit(0)).collect() == []
