@@ -45,8 +45,8 @@ ENVELOPE_PATHS = (
     ("picture", "$.picture.medium"),
 )
 
-# Follows a value in an array, to see that the value is complete.
-_END = "end of value"
+# JSON as the standard has it, without the parser's extensions.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The text written for a missing part of an address.
 NULL_TEXT = "None"
@@ -89,9 +89,9 @@ def parse_message(value: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """True when ``text`` is exactly one JSON value; a parser alone accepts text after it."""
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>",
-                        {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == _END), F.lit(False))
+    end = F.md5(text)  # follows the value in an array; no text contains its own digest
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == end), F.lit(False))
 
 
 def envelope(body: Column) -> Column:

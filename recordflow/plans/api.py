@@ -15,6 +15,7 @@ from recordflow.operators.rules import breaks_length
 from recordflow.operators.unique import first_wins, held_by_target
 from recordflow.session import cut_lineage, read_table, scratch_path
 from recordflow.sinks.commit import unused_id
+from recordflow.sinks.journal import Journal
 from recordflow.sinks.parquet import read_batches, read_or_empty, write_partition
 from recordflow.sources.api import complete_profiles, distinct_fetches, fetch_records, is_success
 from recordflow.sources.topic import stream_path
@@ -63,7 +64,7 @@ def publish_profiles(spark: SparkSession, root: str, lake: str | None = None) ->
     published = read_or_empty(spark, f"{lake}/topic", INGESTED_SCHEMAS["topic"])
     new = complete_profiles(_api(spark, root)).join(published.select("fetch_id"), "fetch_id", "left_anti")
     write_partition(_messages(new), f"{lake}/topic", "run", uuid.uuid4().hex)
-    return read_or_empty(spark, f"{lake}/topic", INGESTED_SCHEMAS["topic"]).drop("run")
+    return read_or_empty(spark, f"{lake}/topic", INGESTED_SCHEMAS["topic"]).select("fetch_id", "key", "value")
 
 
 def api_daily_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -170,14 +171,15 @@ def ingest_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
 
 RUNS_SCHEMA = "landed BIGINT, refused BIGINT, run STRING"
 INGESTED_SCHEMAS = {
-    "topic": "fetch_id BIGINT, key BINARY, value BINARY, run STRING",
+    "profiles": "fetch_id BIGINT, " + ", ".join(f"`{f}` STRING" for f in PROFILE_FIELDS) + ", run STRING",
+    "topic": "fetch_id BIGINT, key BINARY, value BINARY, published_at TIMESTAMP, run STRING",
     "landing": ", ".join(f"`{c}` {t}" for c, t in LANDING.columns) + ", run STRING",
     "landing_rejects": "fetch_id BIGINT, reason STRING, run STRING",
 }
 
 
 def ingested(spark: SparkSession, lake: str, name: str) -> DataFrame:
-    """The rows of ``topic``, ``landing`` or ``landing_rejects`` that finished runs wrote."""
+    """The rows of ``profiles``, ``topic``, ``landing`` or ``landing_rejects`` that finished runs wrote."""
     finished = read_or_empty(spark, f"{lake}/_runs", RUNS_SCHEMA).select("run").distinct()
     return read_or_empty(spark, f"{lake}/{name}", INGESTED_SCHEMAS[name]).join(finished, "run", "left_semi")
 
@@ -186,32 +188,51 @@ def ingest(spark: SparkSession, api: DataFrame, landing_base: DataFrame, lake: s
            publish: Callable[[DataFrame], None] | None = None) -> dict:
     """The ingest job: flatten complete fetches, publish them and insert them into landing.
 
-    Writes under ``lake``: ``topic/`` (the file form of the topic, with the
-    fetch id kept beside each message), ``landing/`` (accepted rows, one
-    partition per run) and ``landing_rejects/``, and last ``_runs/``, which marks
-    the run as finished.  Fetches of finished runs are skipped, so a rerun adds
-    nothing.  What a stopped run left is not counted: a retry under its id replaces
-    it, and :func:`ingested` never shows it.  A finished run is never rewritten; a
-    further run under its id gets an id of its own.  ``publish`` also sends the
-    messages elsewhere, such as to a broker (at least once: a retry sends them again).
+    Writes under ``lake``: ``profiles/`` (the flat profiles, so that each body is parsed
+    once), ``topic/`` (the file form of the topic, with the fetch id kept beside each
+    message), ``landing/`` (accepted rows) and ``landing_rejects/``, each with one partition
+    per run, and last ``_runs/``, which marks the run as finished.  Fetches of finished runs
+    are skipped, so a rerun adds nothing.
+
+    A journal keeps the steps of a run: a retry under its id continues after the last of
+    them, and :func:`ingested` never shows what a stopped run left.  If another run has
+    finished meanwhile, the retry starts anew.  A finished run is never rewritten; a further
+    run under its id gets an id of its own.  ``publish`` also sends the messages elsewhere,
+    such as to a broker; only a stop between sending and its journal entry sends them again.
     """
-    run_id = unused_id(read_or_empty(spark, f"{lake}/_runs", RUNS_SCHEMA), "run", run_id)
-    profiles = complete_profiles(api)
-    new = profiles.join(ingested(spark, lake, "topic").select("fetch_id"), "fetch_id", "left_anti").cache()
-    write_partition(_messages(new), f"{lake}/topic", "run", run_id)
+    finished = read_or_empty(spark, f"{lake}/_runs", RUNS_SCHEMA)
+    run_id = unused_id(finished, "run", run_id)
+
+    def written(name: str) -> DataFrame:
+        return read_or_empty(spark, f"{lake}/{name}", INGESTED_SCHEMAS[name]).where(F.col("run") == run_id)
+
+    def write(name: str, rows: DataFrame) -> None:
+        write_partition(rows, f"{lake}/{name}", "run", run_id)
+
+    def land() -> None:
+        target = landing_base.unionByName(ingested(spark, lake, "landing").drop("run"))
+        outcomes = landing_outcomes(written("profiles").drop("run"), target, narrow_target=True).cache()
+        write("landing", landing_rows(outcomes.where("accepted")))
+        write("landing_rejects", outcomes.where(~F.col("accepted")).select("fetch_id", "reason"))
+        outcomes.unpersist()
+
+    runs = finished.count()
+    journal = Journal(spark, f"{lake}/_steps/{run_id}/{runs}")
+    if not journal.has("profiles"):
+        write("profiles", complete_profiles(api).join(
+            ingested(spark, lake, "profiles").select("fetch_id"), "fetch_id", "left_anti"))
+        if runs and written("profiles").isEmpty():
+            return {"published": 0, "landed": 0, "refused": 0}
+        journal.enter("profiles")
+    journal.once("topic", lambda: write("topic", _messages(written("profiles")).withColumn(
+        "published_at", F.current_timestamp())))
     if publish is not None:
-        publish(_messages(new))
-    target = landing_base.unionByName(ingested(spark, lake, "landing").drop("run"))
-    outcomes = landing_outcomes(new, target, narrow_target=True).cache()
-    write_partition(landing_rows(outcomes.where("accepted")), f"{lake}/landing", "run", run_id)
-    write_partition(outcomes.where(~F.col("accepted")).select("fetch_id", "reason"),
-                    f"{lake}/landing_rejects", "run", run_id)
-    counts = {r["accepted"]: r["count"] for r in outcomes.groupBy("accepted").count().collect()}
-    finished = spark.createDataFrame([(counts.get(True, 0), counts.get(False, 0))], "landed BIGINT, refused BIGINT")
-    write_partition(finished, f"{lake}/_runs", "run", run_id)
-    new.unpersist()
-    outcomes.unpersist()
-    return {"published": sum(counts.values()), "landed": counts.get(True, 0), "refused": counts.get(False, 0)}
+        journal.once("publish", lambda: publish(written("topic").select("fetch_id", "key", "value")))
+    journal.once("landing", land)
+    landed, refused = written("landing").count(), written("landing_rejects").count()
+    write_partition(spark.createDataFrame([(landed, refused)], "landed BIGINT, refused BIGINT"),
+                    f"{lake}/_runs", "run", run_id)
+    return {"published": landed + refused, "landed": landed, "refused": refused}
 
 
 def ingest_profiles(spark: SparkSession, root: str, lake: str | None = None, run_id: str = "run-1") -> DataFrame:
@@ -222,9 +243,8 @@ def ingest_profiles(spark: SparkSession, root: str, lake: str | None = None, run
     timestamps) and one partition per run.
     """
     lake = lake or scratch_path(spark, "ingest")
-    api = _api(spark, root)
-    ingest(spark, api, read_table(spark, root, "landing_users"), lake, run_id)
-    return complete_profiles(api)
+    ingest(spark, _api(spark, root), read_table(spark, root, "landing_users"), lake, run_id)
+    return ingested(spark, lake, "profiles").drop("run")
 
 
 def poll_api_runs(spark: SparkSession, root: str, checkpoint: str | None = None,

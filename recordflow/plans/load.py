@@ -80,11 +80,15 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataF
 
 
 def split_load(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Load new parents and children into ``lake`` as one commit; return each staging row's outcome."""
+    """Load new parents and children into ``lake`` as one commit; return each staging row's outcome.
+
+    An empty staging table skips the load.
+    """
     lake = lake or scratch_path(spark, "split")
     staged, identity, details = _inputs(spark, root)
     out = cut_lineage(split_load_outcomes(staged, *_current(identity, details, lake)))
-    _write(out, lake, uuid.uuid4().hex)
+    if not out.isEmpty():
+        _write(out, lake, uuid.uuid4().hex)
     return out.select("id", "parent_outcome", "child_outcome", "detail_id")
 
 

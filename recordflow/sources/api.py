@@ -31,6 +31,11 @@ def is_success(status: Column) -> Column:
     return status.between(200, 299)
 
 
+def allow_repeated_keys(df: DataFrame) -> None:
+    """Let the session parse JSON objects that name a key twice; the last value counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def fetch_records(api: DataFrame, record_json: bool = False, keep_body: bool = False) -> DataFrame:
     """One row per fetch with its first profile already extracted.
 
@@ -40,10 +45,12 @@ def fetch_records(api: DataFrame, record_json: bool = False, keep_body: bool = F
     ``record_json`` also ``record``, the first profile as JSON text.
 
     The body is parsed in one projection, where Spark evaluates the parse
-    once per row, and only then de-duplicated: filters on the parsed
+    once per row, and only then de-duplicated, so that no shuffle carries
+    bodies unless ``keep_body`` asks for them.  Filters on the parsed
     columns sit above the aggregate and cannot be pushed down into a
     filter that would parse the body again for every path.
     """
+    allow_repeated_keys(api)
     env = F.when(is_success(F.col("status")), envelope(F.col("body")))
     first = env["first"]
     fields = [env.isNotNull().alias("has_record"), env["extra"].alias("extra"),
@@ -51,11 +58,7 @@ def fetch_records(api: DataFrame, record_json: bool = False, keep_body: bool = F
     if record_json:
         fields.append(F.to_json(first).alias("record"))
     base = ["fetch_id", "run_id", "run_started_at", "fetched_at", "status"] + (["body"] if keep_body else [])
-    # Shuffle on the fetch id first; parsing then runs in parallel after the
-    # exchange and the de-duplication below needs no second one.
-    parsed = api.select(*base, *([] if keep_body else ["body"])).repartition("fetch_id").select(
-        *base, F.struct(*fields).alias("_rec"))
-    return distinct_fetches(parsed).select(*base, "_rec.*")
+    return distinct_fetches(api.select(*base, F.struct(*fields).alias("_rec")).select(*base, "_rec.*"))
 
 
 def complete_profiles(api: DataFrame) -> DataFrame:

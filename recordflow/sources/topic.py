@@ -48,20 +48,15 @@ def classify_messages(messages: DataFrame, keep_value: bool = True) -> DataFrame
 def classified_messages(topic: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per message with ``status`` and the parsed fields.
 
-    Rows are hash-partitioned on the message id (the shuffle that
-    de-duplication needs anyway), values are parsed after that shuffle in
-    parallel, and copies are then dropped inside each partition without a
-    second exchange.  Parsing below the de-duplicating aggregate keeps
-    filters on the status above it, instead of letting them be pushed into
-    a filter that would parse every value a second time.
+    Values are parsed where they are read, once per row; only then copies are dropped.  So
+    the shuffle carries the fields that the caller uses and not the values, unless
+    ``keep_value`` asks for them.  Filters on the fields stay above the de-duplicating
+    aggregate, instead of being pushed into a filter that would parse every value again.
     """
-    cols = ["topic", "partition", "offset", "timestamp"]
-    spread = topic.select(*cols, "value").repartition(*MESSAGE_ID)
-    parsed = spread.select(*cols, *(["value"] if keep_value else []),
-                           parse_message(F.col("value")).alias("_parsed"))
-    once = distinct_messages(parsed)
-    return once.select(*cols, *(["value"] if keep_value else []), F.col("_parsed.status").alias("status"),
-                       *[F.col(f"_parsed.fields.{f}").alias(f) for f in PROFILE_FIELDS])
+    columns = [*MESSAGE_ID, "timestamp", *(["value"] if keep_value else [])]
+    parsed = topic.select(*columns, parse_message(F.col("value")).alias("_parsed"))
+    return distinct_messages(parsed.select(*columns, F.col("_parsed.status").alias("status"),
+                                           *[F.col(f"_parsed.fields.{f}").alias(f) for f in PROFILE_FIELDS]))
 
 
 def parsed_messages(topic: DataFrame, keep_value: bool = False) -> DataFrame:

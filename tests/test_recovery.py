@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordflow.functions.coerce import landing_postcode
-from recordflow.functions.profile import envelope, parse_message
+from recordflow.functions.profile import parse_message
 from recordflow.functions.timestamps import iso_instant
 from recordflow.plans import api, load
 from recordflow.session import read_table
 from recordflow.sinks.commit import committed
 from recordflow.sinks.parquet import write_partition, write_snapshot
+from recordflow.sources.api import fetch_records
 from recordflow.streaming.pipeline import ProfileStream
 from tests.compare import normalize
 
@@ -57,6 +58,14 @@ def test_split_load_job_writes_and_finds_nothing_the_second_time(spark, root, la
     assert again.where("parent_outcome = 'inserted' or child_outcome = 'inserted'").isEmpty()
 
 
+def test_split_load_job_commits_nothing_for_an_empty_staging_table(spark, root, tmp_path):
+    for name in ("staged_users", "secret_users", "user_details"):
+        rows = read_table(spark, root, name)
+        (rows.limit(0) if name == "staged_users" else rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert load.split_load(spark, str(tmp_path), f"{tmp_path}/lake").isEmpty()
+    assert not os.path.exists(f"{tmp_path}/lake")
+
+
 @pytest.mark.parametrize("stop_at", [2, 3, 4])
 def test_stopped_ingest_loses_nothing(spark, root, tmp_path, monkeypatch, stop_at):
     log, landing = read_table(spark, root, "api_responses"), read_table(spark, root, "landing_users")
@@ -110,12 +119,18 @@ def test_only_complete_json_objects_are_messages(spark):
     # Made-up values, most of them damaged on purpose.
     expected = {'{"email":"x"}': "ok", '{"email":"x","email":"y"}': "ok", '{"email":"x"} junk }': "malformed",
                 '{"email":"x"}}': "malformed", '{"email":"x"}{"email":"y"}': "malformed", "{'email':'x'}": "malformed",
+                '{"email":NaN}': "malformed", '{"email":"x"},"end of value"] ': "malformed", '["x"]': "not_object",
                 '"a" "b"': "malformed", '"a"': "not_object", "": "empty"}
     rows = spark.createDataFrame([(v,) for v in expected], "v string")
     found = {r.v: r.status for r in rows.select("v", parse_message(F.col("v").cast("binary"))["status"].alias("status")).collect()}
     assert found == expected
-    bodies = spark.createDataFrame([('{"results":[{}]}',), ('{"results":[{}]} x',)], "b string")
-    assert [r[0] for r in bodies.select(envelope(F.col("b")).isNotNull()).collect()] == [True, False]
+    values = {'{"results":[{}]}': True, '{"results":[{}]} x': False, '{"results":[{"a":NaN}]}': False,
+              '{"results":[{}],"info":1,"info":2}': True}
+    fetches = spark.createDataFrame(
+        [(i, 1, None, None, 200, b) for i, b in enumerate(values)], "fetch_id bigint, run_id bigint, "
+        "run_started_at timestamp, fetched_at timestamp, status int, body string")
+    found = {r.fetch_id: r.has_record for r in fetch_records(fetches).collect()}
+    assert [found[i] for i in range(len(values))] == list(values.values())
 
 
 def test_a_trailing_line_break_is_not_part_of_a_value(spark):
