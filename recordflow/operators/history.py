@@ -82,3 +82,23 @@ def running_max_before(df: DataFrame, group: str, position: str, value: str, out
     carry = tops.select(group, "_bucket", F.max("_top").over(earlier).alias("_carry"))
     d = d.join(carry, [group, "_bucket"], "left")
     return d.withColumn(out, F.greatest("_in", "_carry")).drop("_bucket", "_in", "_carry")
+
+
+def next_filled(df: DataFrame, keys: list[str], ordinal: str, value: str, out: str,
+                bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Add ``out``: the first non-null ``value`` of the key at or after the row in ordinal order.
+
+    This is an as-of join forward in time, once the rows of both sides are numbered together
+    and only the other side's rows have a value.  Rows are cut into buckets as above.
+    """
+    d = df.withColumn("_bucket", F.floor(F.col(ordinal) / F.lit(bucket_rows)))
+    # From the last row back, so that each row takes one step.
+    within = (Window.partitionBy(*keys, "_bucket").orderBy(F.col(ordinal).desc())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = d.withColumn("_in", F.last(value, True).over(within))
+    firsts = d.groupBy(*keys, "_bucket").agg(F.min_by(value, F.when(F.col(value).isNotNull(), F.col(ordinal))).alias("_first"))
+    later = (Window.partitionBy(*keys).orderBy(F.col("_bucket").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    carry = firsts.select(*keys, "_bucket", F.last("_first", True).over(later).alias("_carry"))
+    d = d.join(carry, [*keys, "_bucket"], "left")
+    return d.withColumn(out, F.coalesce("_in", "_carry")).drop("_bucket", "_in", "_carry")

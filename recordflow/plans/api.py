@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from recordflow.functions.coerce import landing_postcode
 from recordflow.functions.profile import encode_profile
 from recordflow.functions.timestamps import iso_instant, iso_wallclock, utc_date
+from recordflow.operators.history import DEFAULT_BUCKET_ROWS, next_filled
+from recordflow.operators.ordering import dense_ordinals
 from recordflow.operators.rules import breaks_length
+from recordflow.operators.skew import dealt_out
 from recordflow.operators.unique import first_wins, held_by_target
 from recordflow.session import cut_lineage, read_table, scratch_path
 from recordflow.sinks.commit import unused_id
 from recordflow.sinks.journal import Journal
 from recordflow.sinks.parquet import read_batches, read_or_empty, write_partition
 from recordflow.sources.api import complete_profiles, distinct_fetches, fetch_records, is_success
-from recordflow.sources.topic import stream_path
+from recordflow.sources.topic import classified_messages, stream_path
 from recordflow.specs import LANDING, PROFILE_FIELDS
 from recordflow.streaming.runner import run_available
 
@@ -273,3 +276,28 @@ def poll_api_runs(spark: SparkSession, root: str, checkpoint: str | None = None,
 
     run_available(stream, process, checkpoint)
     return read_batches(spark, out, result_schema).drop("batch_id")
+
+
+def publication_delay(spark: SparkSession, root: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Per complete fetch, the first later message with its username, and how long that took.
+
+    Fetches without such a message have nulls: their profile was lost on the way, or has no
+    username.  Only messages with a fetched username are sorted by time.
+    """
+    fetches = fetch_records(_api(spark, root)).where("complete").select("fetch_id", "fetched_at", "username")
+    fetches = cut_lineage(fetches)
+    named = fetches.where(F.col("username").isNotNull())
+    sent = classified_messages(read_table(spark, root, "topic_messages")).select(
+        "username", F.struct("timestamp", "partition", "offset").alias("message"))
+    sent = sent.join(dealt_out(named.select("username").distinct()), "username", "left_semi")
+    # At the same time the fetch comes first, so that it finds the message.
+    events = named.select("username", "fetch_id", F.col("fetched_at").alias("at"), F.lit(0).alias("sent"),
+                          F.lit(None).cast(sent.schema["message"].dataType).alias("message")).unionByName(
+        sent.select("username", F.lit(None).cast("bigint").alias("fetch_id"), F.col("message.timestamp").alias("at"),
+                    F.lit(1).alias("sent"), "message"))
+    numbered = dense_ordinals(events, ["at", "sent", "message", "fetch_id"])
+    found = next_filled(numbered, ["username"], "ordinal", "message", "next", bucket_rows).where("sent = 0")
+    delay = (F.unix_micros("next.timestamp") - F.unix_micros("fetched_at")) / F.lit(1e6)
+    return fetches.join(found.select("fetch_id", "next"), "fetch_id", "left").select(
+        "fetch_id", F.col("next.partition").alias("message_partition"), F.col("next.offset").alias("message_offset"),
+        F.col("next.timestamp").alias("published_at"), delay.alias("delay_seconds"))

@@ -7,16 +7,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.plans import api, layers, load, staging, stream, topic
+from recordflow.plans import api, layers, load, people, release, staging, stream, topic, warehouse
 
 _SQL_DIR = Path(__file__).resolve().parent / "sql"
 
-_MODULES = (api, topic, stream, staging, load, layers)
-
 _NAMES = {
     api: ["fetch_profile_bodies", "unwrap_envelopes", "complete_records", "flatten_profiles",
           "publish_profiles", "api_daily_quality", "poll_run_stats", "poll_api_runs",
-          "landing_tolerant_insert", "ingest_outcome_counts", "ingest_profiles"],
+          "landing_tolerant_insert", "ingest_outcome_counts", "ingest_profiles",
+          "publication_delay"],
     topic: ["parse_messages", "message_rejects", "parse_profile_timestamps", "coerce_landing_types",
             "null_rates_per_field", "latest_profile_per_key", "busiest_profiles",
             "duplicate_delivery_report", "late_message_report", "batch_preview",
@@ -25,7 +24,7 @@ _NAMES = {
             "approx_top_domains", "approx_value_size_quantiles", "profile_freshness"],
     stream: ["read_topic_earliest", "archive_messages", "stream_restart_recovery", "stream_profiles",
              "stream_outcome_counts", "upsert_keyed_users", "current_profile_stream", "ingest_rate_windows",
-             "keyed_store_compaction", "stream_rejects_daily"],
+             "keyed_store_compaction", "stream_rejects_daily", "external_store_delivery"],
     staging: ["scan_staging_parallel", "split_identity_columns", "split_attribute_columns",
               "keyed_text_timestamps", "column_rule_violations", "email_case_conflicts",
               "keyed_key_variants", "profiles_per_country", "email_domain_counts", "invalid_email_report",
@@ -34,6 +33,9 @@ _NAMES = {
     load: ["split_load", "load_counts", "atomic_split_commit"],
     layers: ["bronze_snapshot", "bronze_details_snapshot", "silver_profiles", "gold_profile_summary",
              "approx_age_quantiles", "serving_profiles", "speed_batch_differences"],
+    warehouse: ["api_to_warehouse"],
+    people: ["person_data_inventory"],
+    release: ["warehouse_star_schema", "deidentified_profiles"],
 }
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
