@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.operators.skew import dealt_out
 from recordflow.session import cut_lineage
 
 
@@ -39,7 +40,7 @@ def connected_components(nodes: DataFrame, node: str, keys: list[str], label: st
     labels = base.select(F.col(node).alias("_n"), F.col(node).alias("_l"))
     while True:
         value_min = edges.join(labels, "_n").groupBy("_v").agg(F.min("_l").alias("_vl"))
-        proposed = edges.join(value_min, "_v").groupBy("_n").agg(F.min("_vl").alias("_pl"))
+        proposed = edges.join(dealt_out(value_min), "_v").groupBy("_n").agg(F.min("_vl").alias("_pl"))
         stepped = labels.join(proposed, "_n", "left").select(
             "_n", "_l", F.least("_l", F.coalesce("_pl", "_l")).alias("_s"))
         # Label jumping: a label is itself a record of the same component, so

@@ -12,6 +12,7 @@ renumber them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,12 +30,20 @@ def dense_ordinals(df: DataFrame, order: list[str | Column], name: str = "ordina
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Sampling the ranges reads the input once, and numbering it once more.
+    held_here = not df.is_cached
+    if held_here:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    ranged = cut_lineage(ranged)
+    try:
+        ranged = cut_lineage(ranged)
+    finally:
+        if held_here:
+            df.unpersist()
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = ranged.groupBy(part.alias("_part")).count()

@@ -18,8 +18,8 @@ one key after the other gives that answer.
 The earliest remaining row overall is accepted in every round, so the loop
 ends; a chain of n conflicts takes about n/2 rounds.  Per-key minima are
 partial aggregates, so a key held by a third of all rows costs one combined
-row per task; the removal anti-joins run with adaptive skew splitting.
-Each round is checkpointed to cut lineage.
+row per task.  Joins by key leave both sides free to be shuffled, so that adaptive
+execution can split a frequent key.  Each round is checkpointed to cut lineage.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.operators.skew import dealt_out
 from recordflow.session import cut_lineage
 
 ORDER = "_order"
@@ -100,7 +101,7 @@ def first_wins(rows: DataFrame, keys: list[str], order: list[str], kept: str = "
         shared.append(dup)
     flagged = slim
     for k, dup in zip(keys, shared):
-        flagged = flagged.join(dup, k, "left")
+        flagged = flagged.join(dealt_out(dup), k, "left")
     conflict = reduce(lambda a, b: a | b, [F.col(f"_dup_{k}").isNotNull() for k in keys])
     flagged = cut_lineage(flagged.withColumn("_conflict", conflict))
     accepted_parts = [flagged.where(~F.col("_conflict")).select(ORDER)]
@@ -114,13 +115,14 @@ def first_wins(rows: DataFrame, keys: list[str], order: list[str], kept: str = "
             cand = cand.join(mins, ORDER, "left")
         ok = reduce(lambda a, b: a & b,
                     [F.col(k).isNull() | F.col(f"_min_{k}").isNotNull() for k in keys])
-        # Derived from the round's stored input, so its lineage stays one round deep.
-        accepted = cand.where(ok).select(ORDER, *keys)
+        # Stored, so that no later plan repeats this round.
+        marked = cut_lineage(cand.select(ORDER, *keys, ok.alias(kept)))
+        accepted = marked.where(F.col(kept))
         accepted_parts.append(accepted.select(ORDER))
-        nxt = remaining.join(accepted.select(ORDER), ORDER, "left_anti")
+        left = marked.where(~F.col(kept)).select(ORDER, *keys)
         for k in keys:
-            nxt = nxt.join(accepted.select(k).where(F.col(k).isNotNull()), k, "left_anti")
-        remaining = cut_lineage(nxt)
+            left = left.join(dealt_out(accepted.select(k).where(F.col(k).isNotNull())), k, "left_anti")
+        remaining = cut_lineage(left)
 
     accepted_all = reduce(DataFrame.unionByName, accepted_parts).withColumn(kept, F.lit(True))
     if set(rows.columns) <= set(order) | set(keys):

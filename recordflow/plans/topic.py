@@ -18,6 +18,7 @@ from recordflow.operators.history import change_history, running_max_before
 from recordflow.operators.ordering import dense_ordinals
 from recordflow.operators.unique import first_wins
 from recordflow.operators.upsert import latest_per_key
+from recordflow.operators.skew import dealt_out
 from recordflow.session import read_table
 from recordflow.sources.topic import MESSAGE_ORDER, classified_messages, distinct_messages, parsed_messages
 from recordflow.specs import PROFILE_FIELDS
@@ -179,7 +180,7 @@ def linked_profile_groups(spark: SparkSession, root: str) -> DataFrame:
     comp = comp.select("partition", "offset", "timestamp", "_group")
     first = F.min(F.struct(*[F.col(c) for c in MESSAGE_ORDER]))
     heads = comp.groupBy("_group").agg(first.alias("_first"), F.count(F.lit(1)).alias("group_size"))
-    return comp.join(heads, "_group").select(
+    return comp.join(dealt_out(heads), "_group").select(
         "partition", "offset", F.col("_first.partition").alias("group_partition"),
         F.col("_first.offset").alias("group_offset"), "group_size")
 
