@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.llm.columns import stored
+from recordflow.llm.columns import fresh_name, stored
 
 # Words are runs of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -159,17 +159,19 @@ def take_texts(docs: DataFrame, mixed: DataFrame, seed: int = 17) -> DataFrame:
     none.  Words keep the white space before them.  Of rows with equal id and text only
     one set of other columns is used.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    chosen = (mixed.where("taken > 0").groupBy(F.col("order").alias("_order"))
-              .agg(F.flatten(F.collect_list("spans")).alias("_spans")))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    copies = F.sequence(F.lit(1).cast("bigint"), F.array_max(F.transform("_spans", lambda s: s.repeats)))
+    order, spans, words, named = (fresh_name(docs.columns, n) for n in ("_order", "_spans", "_words", "_named"))
+    chosen = (mixed.where("taken > 0").groupBy(F.col("order").alias(order), F.col("doc_id").alias(named))
+              .agg(F.flatten(F.collect_list("spans")).alias(spans)))
+    found = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    copies = F.sequence(F.lit(1).cast("bigint"), F.array_max(F.transform(spans, lambda s: s.repeats)))
 
     def parts(copy: Column) -> Column:
-        wanted = F.filter("_spans", lambda s: s.repeats >= copy)
+        wanted = F.filter(spans, lambda s: s.repeats >= copy)
         return F.array_join(F.flatten(F.transform(wanted, lambda s: F.slice(
-            "_words", (s["first"] + 1).cast("int"), s["words"].cast("int")))), "")
+            words, (s["first"] + 1).cast("int"), s["words"].cast("int")))), "")
 
-    return (docs.withColumn("_order", order).dropDuplicates(["_order"]).join(chosen, "_order")
-            .withColumn("_words", words).withColumn("text", F.explode(F.transform(copies, parts)))
+    # The hash alone could take one document for another.
+    once = docs.withColumn(order, F.xxhash64(F.lit(seed), "doc_id", "text")).dropDuplicates([order, "doc_id"])
+    return (once.join(chosen, [order]).where(F.col("doc_id").eqNullSafe(F.col(named)))
+            .withColumn(words, found).withColumn("text", F.explode(F.transform(copies, parts)))
             .select(docs.columns))

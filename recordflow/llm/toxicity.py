@@ -38,7 +38,6 @@ UNSPACED = re.compile("[\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ecf\u0edc-\u0edf\u10
 LONGEST_PART = 5
 # Tokens up to this length are remembered, and so many terms are counted before they are passed on.
 LONGEST_SEEN, MOST_COUNTED = 64, 500_000
-MOST_TERMS, MOST_VOTERS = 3_000, 60
 # A term is toxic in at least half of its documents, and not by chance among millions of terms.
 LEAST_RATE, LEAST_SURPRISE = 0.5, 15.0
 
@@ -92,19 +91,25 @@ class Features:
 class LabelModel:
     """Posterior class of documents from the votes of dependent voters."""
 
-    def __init__(self, votes: np.ndarray, labels: np.ndarray, trust: float = 0.98, rounds: int = 20):
+    def __init__(self, votes: np.ndarray, labels: np.ndarray, rounds: int = 20):
         """``votes``: documents by voters, 0 or 1; ``labels``: their annotations, 0 or 1.
 
-        The annotation is one more voter, independent of the others and right with
-        probability ``trust``; it tells the model which of its two classes is which.
+        The annotation is one more voter, independent of the others; it tells the model
+        which of its two classes is which.  How far it can be trusted is estimated from
+        documents that the other voters find positive, and taken to hold in both classes.
+        Where it is often wrong there, the other voters overrule it.
         """
-        given = np.where(labels > 0, 1, -1) * np.log(trust / (1 - trust))
+        marked = labels > 0
         self.parents = np.full(votes.shape[1], -1)
-        posterior = self._fit(votes, given, np.where(labels > 0, trust, 1 - trust), rounds)
+        posterior = self._fit(votes, marked, 0.9, rounds)
         self.parents = self._dependences(votes, posterior)
-        self.labels = self._fit(votes, given, posterior, rounds)
+        posterior = self._fit(votes, marked, 0.9, rounds)
+        self.trust = float(np.clip((posterior @ marked + 0.1) / (posterior.sum() + 0.1), 0.6, 0.999))
+        self.labels = self._fit(votes, marked, self.trust, rounds)
 
-    def _fit(self, votes: np.ndarray, given: np.ndarray, posterior: np.ndarray, rounds: int) -> np.ndarray:
+    def _fit(self, votes: np.ndarray, marked: np.ndarray, trust: float, rounds: int) -> np.ndarray:
+        posterior = np.where(marked, trust, 1 - trust)
+        given = np.where(marked, 1, -1) * np.log(trust / (1 - trust))
         for _ in range(rounds):
             weights = np.stack([1 - posterior, posterior])
             self.prior = (weights.sum(axis=1) + 1) / (len(votes) + 2)
@@ -143,9 +148,10 @@ class LabelModel:
     def posterior(self, votes: np.ndarray, given: np.ndarray) -> np.ndarray:
         """The probability of the positive class from votes and other evidence (log odds)."""
         parent = np.where(self.parents >= 0, votes[:, self.parents], 0)
-        evidence = np.log(np.where(parent == 1, self.rates[1, 1] / self.rates[0, 1],
-                                   self.rates[1, 0] / self.rates[0, 0]))
-        odds = np.log(self.prior[1] / self.prior[0]) + given + (votes * evidence).sum(axis=1)
+        fired, silent = np.log(self.rates[1] / self.rates[0]), np.log((1 - self.rates[1]) / (1 - self.rates[0]))
+        evidence = np.where(votes == 1, np.where(parent == 1, fired[1], fired[0]),
+                            np.where(parent == 1, silent[1], silent[0]))
+        odds = np.log(self.prior[1] / self.prior[0]) + given + evidence.sum(axis=1)
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
@@ -176,11 +182,15 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, keep: Column, limit: int = 20_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, keep: Column, limit: int = 20_000,
+                   most_terms: int = 3_000, most_voters: int = 60) -> ToxicityModel:
     """Learn a model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     At most ``limit`` labelled documents for which ``keep`` is true are used.  Without
     any, or without a toxic one, every text gets a score of less than 0.5.
+
+    The model knows the ``most_terms`` most telling terms.  They form up to ``most_voters``
+    lexicon voters, and one more of all terms beyond these.
     """
     sample = stored(labelled_sample(docs, labels, "toxic", limit, keep), "toxicity-sample")
 
@@ -208,7 +218,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, keep: Column, limit: int
         sample.mapInArrow(count, "term string, clean bigint, toxic bigint")
         .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where((rate > max(share, LEAST_RATE)) & (surprise > LEAST_SURPRISE))
-        .orderBy(surprise.desc(), "term").limit(MOST_TERMS).collect())]
+        .orderBy(surprise.desc(), "term").limit(most_terms).collect())]
     features = Features(terms)
 
     found = add_columns(sample, {"features": "array<bigint>"}, lambda texts: ([features(t) for t in texts],))
@@ -217,7 +227,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, keep: Column, limit: int
     if not terms:
         return ToxicityModel(features, np.append(np.zeros(features.size), -3.0))
 
-    groups = list(dict.fromkeys(t.lstrip("=")[:SHORTEST] for t in terms))[:MOST_VOTERS]
+    groups = list(dict.fromkeys(t.lstrip("=")[:SHORTEST] for t in terms))[:most_voters]
     voter = {g: i for i, g in enumerate(groups)}
     voters = [voter.get(t.lstrip("=")[:SHORTEST], len(groups)) for t in terms]
     voters += [len(groups) + 1 + i for i in range(len(PATTERNS))]

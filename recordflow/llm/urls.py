@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.operators.skew import dealt_out
+
 LARGE, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLOCKS = 1 << 18
 BITS = 6
@@ -99,7 +101,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]], listed: DataFrame
     possible = F.coalesce(F.col("bits").bitwiseAND(F.col("own")) == F.col("own"), F.lit(False))
     # Pages that can't be listed get a null key, which the join passes over.
     tested = tested.withColumn("key", F.when(possible, F.col("canonical")))
-    exact = listed.where("listed_url is not null").select("listed_url").distinct()
+    exact = dealt_out(listed.where("listed_url is not null").select("listed_url").distinct())
     sure = tested.where("key is null").withColumn("listed", F.lit(False))
     checked = tested.where("key is not null").join(exact, F.col("key") == F.col("listed_url"), "left").withColumn(
         "listed", F.col("listed_url").isNotNull()).drop("listed_url")
