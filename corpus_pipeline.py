@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import bpe, jaccard, language, mixing, toxicity
-from recordflow.llm.columns import stored
 from recordflow.llm.jobs import SOURCE_WEIGHTS, table, tokenizer_file
+from recordflow.session import stored
 
 # A document is rejected if less than this share of its trigrams is typical of one language.
 LEAST_LANGUAGE_SHARE = 0.2

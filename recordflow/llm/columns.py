@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordflow.session import scratch_path
-
 ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
     "string": pa.string(), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64()),
@@ -60,17 +58,6 @@ def fresh_name(taken: Sequence[str], name: str = "_new") -> str:
     return name
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared work folder and read it back.
-
-    Later steps then read finished files: nothing before is computed again, not
-    even when an executor is lost.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fold_of(doc_id: str, folds: int) -> Column:
     """The fold of a row: crc32 of its id as text, modulo ``folds`` (-1 for a null id)."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(-1))

@@ -22,8 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.columns import batch_of, stored
-from recordflow.llm.components import by_tile, components, in_tiles
+from recordflow.llm.columns import batch_of
+from recordflow.llm.tiles import by_tile, in_tiles
+from recordflow.operators.graph import components
+from recordflow.session import stored
 
 TABLES, PROJECTIONS, STEP = 50, 20, 2.5
 TILE = 1_000

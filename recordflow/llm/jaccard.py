@@ -28,9 +28,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.columns import add_columns, batch_of, fresh_name, stored
-from recordflow.llm.components import by_tile, components, in_tiles
+from recordflow.llm.columns import add_columns, batch_of, fresh_name
+from recordflow.llm.tiles import by_tile, in_tiles
+from recordflow.operators.graph import components
 from recordflow.operators.skew import dealt_out
+from recordflow.session import stored
 
 WORDS = 5
 BANDS, ROWS = 40, 5

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from recordflow.llm import (bpe, embeddings, jaccard, language, lines, mixing, quality, seekable, token_counts,
                             toxicity, urls, whitening)
-from recordflow.llm.columns import fold_of, stored
-from recordflow.session import read_table, scratch_path
+from recordflow.llm.columns import fold_of
+from recordflow.session import read_table, scratch_path, stored
 
 END_OF_DOCUMENT = 2
 CONTEXT_TOKENS = 4096

@@ -21,7 +21,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.columns import add_columns, batch_of, labelled_sample, stored
+from recordflow.llm.columns import add_columns, batch_of, labelled_sample
+from recordflow.session import stored
 
 PATTERNS = {
     "shouted words": re.compile(r"\b[^\W\d_a-z]{4,}\b(?:\W+\b[^\W\d_a-z]{4,}\b){2}"),

@@ -25,7 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.columns import add_columns, batch_of, stored
+from recordflow.llm.columns import add_columns, batch_of
+from recordflow.session import stored
 
 STEPS, OFFSET = 64, 1_000_000
 LARGEST = 2.0**30  # of an entry, so that whole numbers and their sums stay exact

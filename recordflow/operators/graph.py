@@ -1,14 +1,9 @@
-"""Connected components of records linked by shared key values.
-
-Records form a bipartite graph with their (non-null) key values.  Each
-record starts with its own label (an ordinal); every round, each key value
-takes the least label of its records and each record the least label of its
-key values.  Both steps are grouped minima, combined map-side, so a key
-value shared by a third of all records does not overload a task.  Rounds
-repeat until no label changes, with lineage cut every round.  Each round
-also replaces a label by the label's own label (label jumping), which
-shortens long chains; the number of rounds grows with the chain length,
-not with the data.
+"""Connected components of linked records, and of records linked by shared key values.
+
+Each key value links its records to the first of them, so a value has one link
+for each of its records and not one for each pair.  Records without links take no
+part in the rounds that follow.  Neither step collects links, components or the
+records of one key value in a single task.
 """
 
 from __future__ import annotations
@@ -19,7 +14,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.skew import dealt_out
-from recordflow.session import cut_lineage
+from recordflow.session import cut_lineage, stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The connected components of ``links`` (``a``, ``b``) as (``node``, ``root``).
+
+    ``root`` is the least node of the component; nodes without links are absent.
+    Every round has two steps.  First each node hands its larger neighbours to the least
+    node among itself and its neighbours; then it hands its smaller neighbours, and itself,
+    to the least of them.  Each link is replaced by one link, so their number never grows,
+    until each component is a star around its least node.  The minima are combined before
+    they are shuffled, and every round is stored.
+    """
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "links")
+    while True:
+        # The larger node of a link is ``a``.
+        both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("b"), F.least("a", "m").alias("m"))
+        handed = links.join(dealt_out(least), "b").select("a", F.col("m").alias("b"), (F.col("m") < F.col("b")).alias("moved"))
+        handed = stored(handed.groupBy("a", "b").agg(F.max("moved").alias("moved")), "larger-links")
+        least = handed.groupBy("a").agg(F.min("b").alias("m"))
+        met = handed.join(dealt_out(least), "a")
+        joined = met.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"), F.lit(True).alias("moved")).union(
+            met.where("b = m").select("a", "b", "moved"))
+        links = stored(joined.groupBy("a", "b").agg(F.max("moved").alias("moved")), "links")
+        if links.where("moved").isEmpty():
+            roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            return roots.union(roots.select("root", "root").distinct())
 
 
 def connected_components(nodes: DataFrame, node: str, keys: list[str], label: str = "component") -> DataFrame:
@@ -29,28 +52,15 @@ def connected_components(nodes: DataFrame, node: str, keys: list[str], label: st
     sharing an equal non-null value in any of ``keys`` are linked; a record
     with no links is its own component.
     """
-    # Store the caller's rows once; the rounds and the result read the copy.
+    # Store the caller's rows once; the links and the result read the copy.
     base = cut_lineage(nodes)
-    edges = reduce(
+    values = reduce(
         DataFrame.unionByName,
         [base.where(F.col(k).isNotNull())
-         .select(F.col(node).alias("_n"), F.concat(F.lit(f"{i}:"), F.col(k)).alias("_v"))
+         .select(F.col(node).alias("a"), F.concat(F.lit(f"{i}:"), F.col(k)).alias("_v"))
          for i, k in enumerate(keys)],
     )
-    labels = base.select(F.col(node).alias("_n"), F.col(node).alias("_l"))
-    while True:
-        value_min = edges.join(labels, "_n").groupBy("_v").agg(F.min("_l").alias("_vl"))
-        proposed = edges.join(dealt_out(value_min), "_v").groupBy("_n").agg(F.min("_vl").alias("_pl"))
-        stepped = labels.join(proposed, "_n", "left").select(
-            "_n", "_l", F.least("_l", F.coalesce("_pl", "_l")).alias("_s"))
-        # Label jumping: a label is itself a record of the same component, so
-        # taking the label's own new label shortens long chains.
-        hop = stepped.select(F.col("_n").alias("_s"), F.col("_s").alias("_ss"))
-        updated = (stepped.join(hop, "_s", "left")
-                   .select("_n", F.least("_s", F.coalesce("_ss", "_s")).alias("_new"), "_l"))
-        updated = cut_lineage(updated.select("_n", F.col("_new").alias("_l"),
-                                             (F.col("_new") < F.col("_l")).alias("_changed")))
-        labels = updated.select("_n", "_l")
-        if updated.where("_changed").isEmpty():
-            break
-    return base.join(labels.withColumnRenamed("_n", node).withColumnRenamed("_l", label), node)
+    first = values.groupBy("_v").agg(F.min("a").alias("b"), F.count("*").alias("_times")).where("_times > 1")
+    found = components(values.join(dealt_out(first), "_v").select("a", "b"))
+    return (base.join(found.select(F.col("node").alias(node), F.col("root").alias(label)), node, "left")
+            .withColumn(label, F.coalesce(label, node)))

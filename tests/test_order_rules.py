@@ -205,6 +205,23 @@ def test_components_of_a_long_chain(spark):
     assert got == want
 
 
+def test_records_without_links_take_no_part_in_rounds(spark, monkeypatch):
+    from recordflow.operators import graph
+
+    sizes = []
+    for name in ("cut_lineage", "stored"):
+        def counted(df, *more, keep=getattr(graph, name, None)):
+            kept = keep(df, *more)
+            sizes.append(kept.count())
+            return kept
+        monkeypatch.setattr(graph, name, counted, raising=False)
+    rows = [(i, f"e{i}", f"u{i}") for i in range(500)] + [(500, "e0", "u1"), (501, None, "u500"), (502, "e7", "u500")]
+    df = spark.createDataFrame(rows, "n BIGINT, email STRING, username STRING")
+    found = {r.n: r.component for r in graph.connected_components(df, "n", ["email", "username"]).collect()}
+    assert found == {i: i for i in range(500)} | {1: 0, 500: 0, 501: 7, 502: 7}
+    assert sizes[0] == len(rows) and max(sizes[1:]) <= 6
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_narrowed_target_gives_the_same_rows(spark, folder):
     from recordflow.operators.unique import insert_absent_any_key
