@@ -20,6 +20,7 @@ import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -130,7 +131,16 @@ def _encoder(tokenizer_json: str, remembered: int) -> UnitEncoder:
     """The encoder of a worker process, kept between its tasks."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return UnitEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, remembered)
+
+    def encode_words(words: list[str]) -> list[bytes] | None:
+        made = tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
+        at = made.word_ids
+        if not at or at[-1] + 1 != len(words):  # the tokenizer splits some words, or joins them
+            return None
+        ids, ends = np.array(made.ids, "<u4").tobytes(), (4 * np.searchsorted(at, range(len(words) + 1))).tolist()
+        return [ids[start:end] for start, end in pairwise(ends)]
+
+    return UnitEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, remembered, encode_words)
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,

@@ -6,6 +6,8 @@ non-space character, so a text can be cut before such spaces and each unit
 (a word with its leading space) encoded once and remembered.  Texts in which a
 space stands inside or at the end of a longer run of white space, where the
 pattern looks across the cut, are encoded whole.  The ids are the same either way.
+
+New words of a text can be encoded in one call, which costs less than a call for each.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable
+from itertools import filterfalse
 
 # A space before white space or the end; only then can a cut be wrong.
 _SUSPECT = re.compile(r" (?=\s|\Z)")
@@ -40,10 +43,15 @@ class _Memory(dict):
 
 
 class UnitEncoder:
-    """Encodes texts to token ids as little-endian unsigned 32-bit integers."""
+    """Encodes texts to token ids as little-endian unsigned 32-bit integers.
+
+    ``encode_words`` takes words of letters and gives the ids of each with a space before
+    it, or ``None`` if it can't tell them apart.
+    """
 
-    def __init__(self, encode: Callable[[str], list[int]], most: int = 400_000):
-        self._encode = encode
+    def __init__(self, encode: Callable[[str], list[int]], most: int = 400_000,
+                 encode_words: Callable[[list[str]], list[bytes] | None] | None = None):
+        self._encode, self._encode_words = encode, encode_words
         self._first = _Memory(lambda unit: self._parts(unit, "", self._first), most // 2)
         self._spaced = _Memory(lambda unit: self._parts(unit, " ", self._spaced), most)
 
@@ -60,10 +68,22 @@ class UnitEncoder:
             return memory[unit[:-1]] + self._first[unit[-1]]
         return self._whole(prefix + unit)
 
+    def _meet(self, units: list[str]) -> None:
+        """Remember the new words among ``units``."""
+        memory = self._spaced
+        bare = {unit.rstrip(_STOPS) for unit in filterfalse(memory.__contains__, units)}
+        words = [word for word in bare if word.isalpha() and len(word) < 200 and word not in memory]
+        if len(words) > 1 and (found := self._encode_words(words)):
+            if len(memory) + len(words) > memory.most:
+                memory.clear()
+            memory.update(zip(words, found))
+
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
         if _SUSPECT.search(text) and _SPACE_IN_RUN.search(text):
             return self._whole(text)
         first, *rest = text.split(" ")
+        if self._encode_words:
+            self._meet(rest)
         return self._first[first] + b"".join(map(self._spaced.__getitem__, rest))

@@ -96,6 +96,22 @@ def test_bpe_equals_the_public_encoder_and_decodes():
         assert own.decode(ids) == text.encode()
 
 
+def test_new_words_of_a_text_are_encoded_in_one_call():
+    with open(jobs.tokenizer_file("byte_bpe_50k.json")) as file:
+        source = file.read()
+    encode, public, calls = seekable._encoder(source, 500), Tokenizer.from_str(source), []
+    single = encode._encode
+    encode._encode = lambda text: calls.append(text) or single(text)
+    rng = random.Random(4)
+    for _ in range(300):
+        text = " ".join("".join(rng.choice("abcdeéß漢ªʰ") for _ in range(rng.randint(1, 9))) + rng.choice(["", "", ",", "'s", "²"])
+                        for _ in range(40))
+        assert np.frombuffer(encode(text), "<u4").tolist() == public.encode(text, add_special_tokens=False).ids
+    calls.clear()
+    encode("one " + " ".join(a + b for a in WORDS for b in WORDS[:9]))
+    assert len(calls) <= 1
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     path = jobs.tokenizer_file("byte_bpe_50k.json")
     files = seekable.write_tokens(docs, str(tmp_path / "tokens"), path, 2)
