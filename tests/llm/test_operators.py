@@ -281,6 +281,28 @@ def test_learned_scores_hold_on_held_out_documents(spark, large_root):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_quality_is_learned_from_all_pairs(spark):
+    # Made-up texts; bad ones are often, not always, in large letters.
+    rng = random.Random(12)
+    rows = []
+    for i in range(400):
+        good = i % 3 > 0
+        text = text_of(rng, rng.randint(5, 60) + 20 * good)
+        rows.append((i, text.upper() if rng.random() < (0.2 if good else 0.7) else text, int(good)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.learn_quality(table.drop("quality"), table.drop("text"), F.lit(True))
+    parts = model.parts(np.array([quality.statistics(text) for _, text, _ in rows]))
+    inside = np.zeros((len(rows), len(model.weights)))
+    np.put_along_axis(inside, parts, 1, axis=1)
+    good = np.array([q for *_, q in rows]) > 0
+    total = inside @ model.weights
+    wrong = 1 / (1 + np.exp(total[good][:, None] - total[~good]))
+    slope = (wrong.mean(axis=0) @ inside[~good] / (~good).sum() - wrong.mean(axis=1) @ inside[good] / good.sum()
+             + 1e-3 * model.weights)
+    assert np.abs(slope).max() < 1e-4
+    assert abs((total < model.threshold).sum() - (~good).sum()) <= 2
+
+
 def test_many_and_rare_languages_are_told_apart(spark):
     # Made-up languages, each with its own letters.
     rng = random.Random(8)
