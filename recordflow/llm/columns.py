@@ -20,6 +20,8 @@ ARROW_TYPES = {
     "array<double>": pa.list_(pa.float64()),
 }
 
+ROWS_AT_ONCE = 1_000
+
 
 def batch_of(new: dict[str, str], columns: Sequence) -> pa.RecordBatch:
     """A record batch with the columns ``new`` (name: Spark type)."""
@@ -39,8 +41,11 @@ def add_columns(df: DataFrame, new: dict[str, str], compute: Callable[[list], Se
     struct = StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in new.items()))
 
     def run(values: pa.Array) -> pa.Array:
-        made = batch_of(new, compute(values.to_pylist()))
-        return pa.StructArray.from_arrays(made.columns, names=list(new))
+        # A few rows at a time, so that only the results of a whole batch are held.
+        made = [batch_of(new, compute(values.slice(at, ROWS_AT_ONCE).to_pylist()))
+                for at in range(0, max(len(values), 1), ROWS_AT_ONCE)]
+        return pa.StructArray.from_arrays([pa.concat_arrays(parts) for parts in zip(*(m.columns for m in made))],
+                                          names=list(new))
 
     # Called nondeterministic, so that a filter on a new column doesn't compute it a second time.
     computed = F.arrow_udf(run, struct).asNondeterministic()
