@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from functools import lru_cache
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -140,11 +140,27 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-@lru_cache(maxsize=2)
-def _encoder(content: bytes) -> tuple[BacktrackingBpe, UnitEncoder]:
-    """The encoder of a worker process, kept between its tasks."""
-    bpe = BacktrackingBpe(read_ranks(content))
-    return bpe, UnitEncoder(bpe.encode)
+class TaskEncoder:
+    """Encodes texts and decodes ids with the vocabulary in ``content``.
+
+    Every task builds its own encoder when it first needs it.  The units and pairs that
+    the encoder remembers so leave the worker process with the task, and don't take memory
+    from the jobs that follow.
+    """
+
+    def __init__(self, content: bytes):
+        self.content = content
+
+    @cached_property
+    def bpe(self) -> BacktrackingBpe:
+        return BacktrackingBpe(read_ranks(self.content))
+
+    @cached_property
+    def encode(self) -> UnitEncoder:
+        return UnitEncoder(self.bpe.encode)
+
+    def __getstate__(self) -> dict:
+        return {"content": self.content}
 
 
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -157,13 +173,12 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     and ids get equal results, and other columns pass through.
     """
     with open(ranks_file, "rb") as file:
-        content = file.read()
+        encoder = TaskEncoder(file.read())
 
     def compute(texts: list) -> tuple:
-        bpe, encode = _encoder(content)
-        ids = [encode(text) for text in texts]
+        ids = [encoder.encode(text) for text in texts]
         return (ids, [len(x) // 4 for x in ids], [hashlib.sha256(x).hexdigest() for x in ids],
-                [hashlib.sha256(bpe.decode(np.frombuffer(x, "<u4").tolist())).hexdigest() for x in ids])
+                [hashlib.sha256(encoder.bpe.decode(np.frombuffer(x, "<u4").tolist())).hexdigest() for x in ids])
 
     return add_columns(docs, {"ids": "binary", "n_tokens": "bigint", "ids_sha256": "string",
                               "decoded_sha256": "string"}, compute)

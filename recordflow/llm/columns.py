@@ -40,12 +40,14 @@ def add_columns(df: DataFrame, new: dict[str, str], compute: Callable[[list], Se
     """
     struct = StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in new.items()))
 
-    def run(values: pa.Array) -> pa.Array:
-        # A few rows at a time, so that only the results of a whole batch are held.
-        made = [batch_of(new, compute(values.slice(at, ROWS_AT_ONCE).to_pylist()))
-                for at in range(0, max(len(values), 1), ROWS_AT_ONCE)]
-        return pa.StructArray.from_arrays([pa.concat_arrays(parts) for parts in zip(*(m.columns for m in made))],
-                                          names=list(new))
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A few rows at a time, so that the results of a whole batch are never held together.
+        for values in batches:
+            for at in range(0, len(values), ROWS_AT_ONCE):
+                yield pa.StructArray.from_arrays(
+                    batch_of(new, compute(values.slice(at, ROWS_AT_ONCE).to_pylist())).columns, names=list(new))
+            del values
+            pa.default_memory_pool().release_unused()
 
     # Called nondeterministic, so that a filter on a new column doesn't compute it a second time.
     computed = F.arrow_udf(run, struct).asNondeterministic()

@@ -137,7 +137,7 @@ def _candidates(tile: pa.Table) -> pa.Table:
 
 def _exact(tile: pa.Table) -> pa.Table:
     """Links between classes of a tile with the similarity itself."""
-    sets = [np.frombuffer(x, np.uint64) for x in tile.column("shingles").to_pylist()]
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile.column("shingles")]  # not copied
     words = np.stack([bitmap(x, LONG_BITS) for x in sets])
     return _links(tile.column("set").to_pylist(), hang_together(tile.column("n").to_numpy(), words, sets))
 

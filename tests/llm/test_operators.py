@@ -5,12 +5,14 @@ All texts, URLs and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import gc
 import io
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import zstandard
@@ -20,7 +22,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from recordflow.llm import (bpe, embeddings, jaccard, jobs, language, lines, mixing, quality, seekable, toxicity,
                             urls)
-from recordflow.llm.columns import fold_of
+from recordflow.llm.columns import ROWS_AT_ONCE, add_columns, fold_of
 
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
              ("allow", "com", "/fr/"), ("block", "com", "/de/")]
@@ -96,6 +98,24 @@ def test_bpe_equals_the_public_encoder_and_decodes():
         assert own.decode(ids) == text.encode()
 
 
+def test_workers_keep_no_encoder_after_a_task(spark, docs):
+    def left(batches):
+        for _ in batches:
+            yield pa.record_batch({"n": [sum(type(x) is bpe.BacktrackingBpe for x in gc.get_objects())]})
+
+    encoded = bpe.encode_documents(docs, jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
+    assert encoded.agg(F.sum("n_tokens")).first()[0] > 0
+    assert {r.n for r in spark.range(0, 64, 1, 8).mapInArrow(left, "n long").collect()} == {0}
+
+
+def test_new_columns_leave_python_a_few_rows_at_a_time(spark):
+    def compute(values):
+        return [b"x" * 10_000] * len(values), [pa.total_allocated_bytes()] * len(values)
+
+    found = add_columns(spark.range(0, 8_000, 1, 1), {"made": "binary", "held": "bigint"}, compute, "id")
+    assert found.agg(F.count("made"), F.max("held") < 3 * ROWS_AT_ONCE * 10_000).first() == (8_000, True)
+
+
 def test_new_words_of_a_text_are_encoded_in_one_call():
     with open(jobs.tokenizer_file("byte_bpe_50k.json")) as file:
         source = file.read()
